@@ -57,3 +57,16 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
 
 def _join(root: str, name: str) -> str:
     return root.rstrip("/") + "/" + name
+
+
+def read_parquet_if_exists(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """The Parquet data at ``path``, or None when nothing is there yet."""
+    try:
+        reader = spark.read
+        if schema is not None:
+            reader = reader.schema(schema)
+        return reader.parquet(path)
+    except Exception as exc:  # the path does not exist yet
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return None
+        raise
