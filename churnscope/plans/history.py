@@ -18,7 +18,7 @@ from churnscope.operators.events import clean_events
 from churnscope.operators.features import feature_matrix
 from churnscope.operators.joins import join_checked_broadcast
 from churnscope.plans.commit_log import new_attempt, read_commits, write_commit
-from churnscope.sources.log_lines import parse_lines, valid_events
+from churnscope.sources.log_lines import events_of_lines
 from churnscope.sources.tables import LISTEN_EVENTS, LOG_LINES, new_work_dir, read_table, table_path
 
 # Identity of an event in the history: a user's position in a session.
@@ -107,7 +107,7 @@ def upsert_features(table: VersionedTable, merged_history: DataFrame, added: Dat
 
 
 def _drop_events(spark: SparkSession, root: str) -> DataFrame:
-    return valid_events(parse_lines(read_table(spark, root, LOG_LINES)))
+    return events_of_lines(read_table(spark, root, LOG_LINES))
 
 
 def merge_drops_job(spark: SparkSession, root: str) -> DataFrame:

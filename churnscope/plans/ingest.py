@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from churnscope import schema as S
 from churnscope.plans.commit_log import new_attempt, read_commits, write_commit
-from churnscope.sources.log_lines import event_key, invalid_lines, parse_lines, valid_events
+from churnscope.sources.log_lines import bad_lines_of, event_key, events_of_lines
 from churnscope.sources.tables import LOG_LINES, new_work_dir, read_table
 
 FILES_PER_BATCH = 64
@@ -80,13 +80,12 @@ class LogDropIngest:
         names = self.spark.createDataFrame([(f,) for f in files], "source_file string")
         # The batch's file list has at most files_per_batch rows.
         batch = lines.join(F.broadcast(names), "source_file", "left_semi")
-        parsed = parse_lines(batch)
-        events = valid_events(parsed).distinct().withColumn("event_key", event_key())
+        events = events_of_lines(batch).distinct().withColumn("event_key", event_key())
         earlier = self._committed_events(self.committed_attempts())
         if earlier is not None:
             events = events.join(earlier.select("event_key"), "event_key", "left_anti")
         events.write.mode("errorifexists").parquet(self._path("events", attempt))
-        invalid_lines(parsed).write.mode("errorifexists").parquet(self._path("quarantine", attempt))
+        bad_lines_of(batch).write.mode("errorifexists").parquet(self._path("quarantine", attempt))
         write_commit(self.spark, self.root, names, attempt)
         return attempt
 
@@ -111,7 +110,7 @@ def ingest_log_drops_job(spark: SparkSession, root: str) -> DataFrame:
 
 def quarantine_bad_lines_job(spark: SparkSession, root: str) -> DataFrame:
     """Every invalid stored line with its reason."""
-    return invalid_lines(parse_lines(read_table(spark, root, LOG_LINES)))
+    return bad_lines_of(read_table(spark, root, LOG_LINES))
 
 
 def restart_ingest_job(spark: SparkSession, root: str, files_per_batch: int = 8) -> DataFrame:

@@ -52,9 +52,8 @@ _SPARK_TYPE = {"int64": "bigint", "int32": "int", "string": "string", "number":
 REASONS = ("not_json", "missing_field", "bad_type", "bad_value")
 
 
-def _type_of(key: str) -> Column:
-    """The key's JSON type name: NULL when absent, 'VOID' for null."""
-    return F.expr(f"schema_of_variant(variant_get(_v, '$.{key}'))")
+# All known keys as one struct of JSON values, read from the object at once.
+_FIELDS_TYPE = "struct<" + ",".join(f"{key}:variant" for key, _, _ in KEYS) + ">"
 
 
 def _type_ok(t: Column, kind: str) -> Column:
@@ -65,54 +64,83 @@ def _type_ok(t: Column, kind: str) -> Column:
     return t.isin(*_INTEGER_TYPES, "DOUBLE", "FLOAT") | t.startswith("DECIMAL")
 
 
-def _typed(key: str, kind: str) -> Column:
-    return F.expr(f"try_variant_get(_v, '$.{key}', '{_SPARK_TYPE[kind]}')")
-
-
-def _reason() -> Column:
-    types = {key: _type_of(key) for key, _, _ in KEYS}
+def _verdict_of_fields(is_object: Column, fields: Column) -> Column:
+    """struct(reason, typed event columns...) from the known keys' values.
+    A key's type name is NULL when absent and 'VOID' for JSON null."""
+    types = {key: F.schema_of_variant(fields[key]) for key, _, _ in KEYS}
+    typed = {key: F.try_variant_get(fields[key], "$", _SPARK_TYPE[kind]) for key, _, kind in KEYS}
 
     def present(key: str) -> Column:
         return types[key].isNotNull() & (types[key] != F.lit("VOID"))
 
-    is_object = F.col("_v").isNotNull() & F.expr("schema_of_variant(_v)").startswith("OBJECT")
     missing = F.lit(False)
     for key in REQUIRED:
         missing = missing | ~present(key)
     bad_type = F.lit(False)
     for key, _, kind in KEYS:
         bad_type = bad_type | (present(key) & ~_type_ok(types[key], kind))
-    bad_value = ~_typed("page", "string").isin(*S.PAGES) | (F.coalesce(_typed("length", "number"), F.lit(0.0)) < 0)
+    bad_value = ~typed["page"].isin(*S.PAGES) | (F.coalesce(typed["length"], F.lit(0.0)) < 0)
     for key, _, kind in KEYS:
         if kind == "int32":
-            bad_value = bad_value | _typed(key, kind).isNull()
-    return (
+            bad_value = bad_value | typed[key].isNull()
+    reason = (
         F.when(~is_object, F.lit("not_json"))
         .when(missing, F.lit("missing_field"))
         .when(bad_type, F.lit("bad_type"))
         .when(bad_value, F.lit("bad_value"))
     )
+    return F.struct(reason.alias("reason"), *[typed[key].alias(col) for key, col, _ in KEYS])
+
+
+def _verdict(v: Column) -> Column:
+    """struct(reason, typed event columns...) of one parsed line."""
+    is_object = v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT")
+    fields = F.array(F.try_variant_get(v, "$", _FIELDS_TYPE))
+    return F.transform(fields, lambda f: _verdict_of_fields(is_object, f))[0]
+
+
+def _judged(line_col: str) -> Column:
+    """struct(reason, typed columns...) of a line, parsed exactly once: the
+    parsed value is bound to a lambda variable (``transform`` over a
+    one-element array), so no optimizer rewrite can copy the parse into
+    each place the verdict is used."""
+    return F.transform(F.array(F.try_parse_json(F.col(line_col))), _verdict)[0]
 
 
 def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Each raw line with its parsed value ``_v`` and ``reason``, NULL for a
-    valid line. Typed columns are extracted by ``valid_events`` from valid
-    lines only, so the verdict is never repeated per column."""
-    parsed = lines.withColumn("_v", F.expr(f"try_parse_json({line_col})"))
-    return parsed.withColumn("reason", _reason())
+    """Each raw line with ``reason`` (NULL for a valid line) and the typed
+    event columns (meaningful for valid lines)."""
+    return lines.withColumn("_p", _judged(line_col)).select(*lines.columns, "_p.*")
 
 
 def valid_events(parsed: DataFrame) -> DataFrame:
-    """Typed events of the valid lines, in event-table column order."""
-    valid = parsed.where(F.col("reason").isNull())
-    return valid.select(*[_typed(key, kind).alias(col) for key, col, kind in KEYS])
+    """Typed events of the valid lines of a ``parse_lines`` result."""
+    return parsed.where(F.col("reason").isNull()).select(*S.EVENT_COLUMNS)
 
 
 def invalid_lines(parsed: DataFrame) -> DataFrame:
-    """source_file, line_no, line, reason of every invalid line."""
+    """source_file, line_no, line, reason of the invalid lines of a
+    ``parse_lines`` result."""
     return parsed.where(F.col("reason").isNotNull()).select("source_file", "line_no", "line", "reason")
 
 
+def events_of_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Typed events of the valid raw lines, each line parsed once. The
+    verdict yields a zero- or one-element array that a generator expands,
+    so no filter re-evaluates it."""
+    kept = F.filter(F.array(_judged(line_col)), lambda x: x["reason"].isNull())
+    return lines.select(F.inline(kept)).select(*S.EVENT_COLUMNS)
+
+
+def bad_lines_of(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """source_file, line_no, line, reason of every invalid raw line, each
+    line parsed once."""
+    row = F.struct(
+        F.col("source_file"), F.col("line_no"), F.col(line_col).alias("line"), _judged(line_col)["reason"].alias("reason")
+    )
+    return lines.select(F.inline(F.filter(F.array(row), lambda x: x["reason"].isNotNull())))
+
+
 def event_key(cols: list[str] | None = None) -> Column:
     """A 256-bit digest of all event columns: equal for equal events (NULLs
     included), different otherwise for all practical purposes. Used to drop

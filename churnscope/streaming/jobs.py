@@ -27,7 +27,7 @@ from churnscope.functions.time import utc_date, utc_hour_start
 from churnscope.operators.events import clean_events, filter_page
 from churnscope.operators.features import feature_matrix
 from churnscope.operators.joins import join_checked_broadcast
-from churnscope.sources.log_lines import event_key, invalid_lines, parse_lines, valid_events
+from churnscope.sources.log_lines import bad_lines_of, event_key, events_of_lines
 from churnscope.sources.tables import LISTEN_EVENTS, LOG_LINES, new_work_dir, read_parquet_if_exists, table_path
 from churnscope.streaming.common import UpsertLog, read_stream, run_to_end
 
@@ -93,8 +93,7 @@ def ingest_log_lines(lines: DataFrame, paths: StreamPaths) -> tuple[DataFrame, D
     however late its repeat arrives, and a quarantine of invalid lines.
     Returns (events, quarantine) as stored."""
     spark = lines.sparkSession
-    parsed = parse_lines(lines)
-    events = valid_events(parsed).withColumn("event_key", event_key())
+    events = events_of_lines(lines).withColumn("event_key", event_key())
     # Exact dedup state holds one 256-bit digest per distinct event.
     unique = events.dropDuplicates(["event_key"])
     run_to_end(
@@ -104,7 +103,7 @@ def ingest_log_lines(lines: DataFrame, paths: StreamPaths) -> tuple[DataFrame, D
         .outputMode("append")
     )
     run_to_end(
-        invalid_lines(parsed)
+        bad_lines_of(lines)
         .writeStream.format("parquet")
         .option("path", paths.output("quarantine"))
         .option("checkpointLocation", paths.checkpoint("quarantine"))
