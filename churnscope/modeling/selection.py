@@ -33,6 +33,7 @@ from churnscope.modeling.prepare import (
     with_fold,
     with_split,
 )
+from churnscope.sources.tables import new_work_dir
 
 log = logging.getLogger(__name__)
 
@@ -437,5 +438,21 @@ def holdout_auc_job(spark: SparkSession, root: str) -> DataFrame:
     return holdout_summary(predict_churn_job(spark, root))
 
 
+def store_report(result: ModelingResult, path: str) -> None:
+    """Write the model comparison and the chosen parameters as Parquet."""
+    spark = result.scores.sparkSession
+    spark.createDataFrame(
+        result.leaderboard.rows, "model string, cv_auc double, train_auc double, is_best boolean"
+    ).coalesce(1).write.mode("errorifexists").parquet(f"{path}/model_comparison")
+    params = [(result.best_model, k, str(v)) for k, v in sorted(result.best_params.items())]
+    spark.createDataFrame(params, "model string, parameter string, value string").coalesce(1).write.mode(
+        "errorifexists"
+    ).parquet(f"{path}/chosen_parameters")
+
+
 def churn_modeling_job(spark: SparkSession, root: str) -> DataFrame:
-    return churn_modeling(stored_features(spark, root)).scores
+    """Select, tune and fit the churn model; store its report; return the
+    scores of the test users."""
+    result = churn_modeling(stored_features(spark, root))
+    store_report(result, new_work_dir(spark, "churn-model"))
+    return result.scores

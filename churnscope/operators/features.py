@@ -26,6 +26,7 @@ from churnscope import schema as S
 from churnscope.functions.numeric import round_quotient_half_up
 from churnscope.operators.events import CLEAN_FILTER_SQL, cancel_flag, clean_history, filter_page
 from churnscope.operators.ordering import DEFAULT_BUCKET_MS, count_value_changes
+from churnscope.sources.tables import new_work_dir
 
 SESSION_PAGES = list(S.SESSION_PAGE_FEATURES) + list(S.SESSION_PAGE_FEATURES_AFTER_ARTISTS)
 
@@ -144,10 +145,22 @@ def level_changes_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feature_matrix_from(spark: SparkSession, root: str) -> DataFrame:
-    """The feature matrix of the stored history (not written)."""
+    """The feature matrix of the stored history, without storing it."""
     return feature_matrix(clean_history(spark, root))
 
 
+def store_feature_matrix(matrix: DataFrame, path: str) -> DataFrame:
+    """Write the matrix as Parquet (failing if ``path`` exists) and return
+    the stored copy."""
+    matrix.write.mode("errorifexists").parquet(path)
+    return matrix.sparkSession.read.parquet(path)
+
+
+def feature_matrix_job(spark: SparkSession, root: str) -> DataFrame:
+    """Build the feature matrix of the stored history and store it."""
+    return store_feature_matrix(feature_matrix_from(spark, root), new_work_dir(spark, "feature-matrix"))
+
+
 # SQL statement of each statistic in the plain one-subquery-per-feature form,
 # independent of the single-pass plan above.
 _CLEAN = f"(SELECT * FROM listen_events WHERE {CLEAN_FILTER_SQL})"

@@ -41,7 +41,7 @@ CASES = [
     (features.downgrades_per_user_job, features.DOWNGRADES_PER_USER_SQL),
     (features.avg_artists_job, features.AVG_ARTISTS_SQL),
     (features.level_changes_job, features.LEVEL_CHANGES_SQL),
-    (features.feature_matrix_from, features.FEATURE_MATRIX_SQL),
+    (features.feature_matrix_job, features.FEATURE_MATRIX_SQL),
     (split.train_users_job, split.TRAIN_USERS_SQL),
     (split.test_users_job, split.TEST_USERS_SQL),
     (split.split_events_job, split.SPLIT_EVENTS_SQL),
