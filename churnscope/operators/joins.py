@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnscope.sources.tables import checkpoint_root
+
 # Largest row count of a side that may be broadcast to every executor.
 BROADCAST_MAX_ROWS = 2_000_000
 
@@ -21,11 +22,12 @@ def join_checked_broadcast(
     most ``max_rows`` rows. Beyond that the join is left to the planner: a
     shuffle join, whose hot partitions adaptive execution splits.
 
-    ``small`` is persisted for the count and the join, so it is computed
-    once; its storage level spills to disk and survives executor loss by
-    recomputation.
+    ``small`` is checkpointed first: written once to the session's shared
+    checkpoint folder, so the count and the join read the same stored rows,
+    the lineage is cut, and a lost executor does not force recomputation.
     """
-    small = small.persist(StorageLevel.MEMORY_AND_DISK)
+    checkpoint_root(small.sparkSession)
+    small = small.checkpoint(eager=True)
     n = small.count()
     side = F.broadcast(small) if n <= max_rows else small
     return big.join(side, on, how)

@@ -68,9 +68,9 @@ def user_timeline(events: DataFrame) -> DataFrame:
     cancellations: user_id, seq, ts, session_id, item_in_session, page,
     level, remaining_cancellations."""
     narrow = events.select(S.USER, S.TS, S.SESSION, S.ITEM, S.PAGE, S.LEVEL)
-    marked = mark_remaining_cancellations(narrow)
-    numbered = number_timeline(marked, TIMELINE_ORDER)
-    return numbered.select(S.USER, "seq", S.TS, S.SESSION, S.ITEM, S.PAGE, S.LEVEL, "remaining_cancellations")
+    numbered = number_timeline(narrow, TIMELINE_ORDER)
+    marked = mark_remaining_cancellations(numbered)
+    return marked.select(S.USER, "seq", S.TS, S.SESSION, S.ITEM, S.PAGE, S.LEVEL, "remaining_cancellations")
 
 
 # Jobs over the stored tables.

@@ -10,6 +10,7 @@ midway leaves only an uncommitted folder, which is never read.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +32,7 @@ class VersionedTable:
     root: str
 
     def versions(self) -> list[tuple[int, str]]:
+        """Committed (version, location) pairs, oldest first."""
         commits = read_commits(self.spark, self.root, "version int, location string")
         if commits is None:
             return []
@@ -75,20 +77,21 @@ def merge_history(history: DataFrame, drop: DataFrame) -> DataFrame:
     return history.distinct().unionByName(new_drop_events(history, drop))
 
 
-def upsert_drop(table: VersionedTable, drop: DataFrame) -> DataFrame:
+def upsert_drop(table: VersionedTable, drop: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Merge a drop into the newest version; write a new version only when
-    the drop adds events, so a rerun with the same drop changes nothing."""
+    the drop adds events, so a rerun with the same drop changes nothing.
+    Returns (newest version, the added events). The added events are
+    persisted: they are computed once, then counted, written and reused."""
     history = table.current()
-    added = new_drop_events(history, drop)
-    if added.limit(1).count() > 0:
-        table.write_version(merge_history(history, drop))
-    return table.current()
+    added = new_drop_events(history, drop).persist(StorageLevel.MEMORY_AND_DISK)
+    if added.count() > 0:
+        table.write_version(history.distinct().unionByName(added))
+    return table.current(), added
 
 
-def refresh_features(features: DataFrame, merged_history: DataFrame, added: DataFrame) -> DataFrame:
-    """The feature table with the rows of users who have added events
-    recomputed from the merged history; other rows are kept unchanged."""
-    users = clean_events(added).select(S.USER).distinct()
+def refresh_features(features: DataFrame, merged_history: DataFrame, users: DataFrame) -> DataFrame:
+    """The feature table with the rows of ``users`` recomputed from the
+    merged history; other rows are kept unchanged."""
     affected_events = join_checked_broadcast(clean_events(merged_history), users, S.USER, "left_semi")
     recomputed = feature_matrix(affected_events)
     kept = join_checked_broadcast(features, users, S.USER, "left_anti")
@@ -98,8 +101,10 @@ def refresh_features(features: DataFrame, merged_history: DataFrame, added: Data
 def upsert_features(table: VersionedTable, merged_history: DataFrame, added: DataFrame) -> DataFrame:
     """Write the refreshed feature table as a new version when any user has
     added events; otherwise leave the table as it is."""
-    if clean_events(added).limit(1).count() > 0:
-        table.write_version(refresh_features(table.current(), merged_history, added))
+    users = clean_events(added).select(S.USER).distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    if users.count() > 0:
+        table.write_version(refresh_features(table.current(), merged_history, users))
+    users.unpersist()
     return table.current()
 
 
@@ -114,7 +119,8 @@ def merge_drops_job(spark: SparkSession, root: str) -> DataFrame:
     """The event history after upserting the stored log drop."""
     table = VersionedTable(spark, new_work_dir(spark, "event-history"))
     table.commit_location(table_path(root, LISTEN_EVENTS))
-    return upsert_drop(table, _drop_events(spark, root))
+    merged, _ = upsert_drop(table, _drop_events(spark, root))
+    return merged
 
 
 def refresh_user_features_job(spark: SparkSession, root: str) -> DataFrame:
@@ -126,8 +132,6 @@ def refresh_user_features_job(spark: SparkSession, root: str) -> DataFrame:
     features_table = VersionedTable(spark, f"{work}/features")
     history = history_table.current()
     features_table.write_version(feature_matrix(clean_events(history)))
-    drop = _drop_events(spark, root)
-    added = new_drop_events(history, drop)
-    merged = upsert_drop(history_table, drop)
+    merged, added = upsert_drop(history_table, _drop_events(spark, root))
     return upsert_features(features_table, merged, added)
 

@@ -99,9 +99,9 @@ def test_merge_job_rerun_leaves_table_unchanged(spark, sf001, lines, scratch_dir
     table = history.VersionedTable(spark, os.path.join(scratch_dir, "hist"))
     table.commit_location(os.path.join(sf001, "listen_events.parquet"))
     drop = valid_events(parse_lines(lines))
-    first = spark_rows(history.upsert_drop(table, drop))
+    first = spark_rows(history.upsert_drop(table, drop)[0])
     n_versions = len(table.versions())
-    second = spark_rows(history.upsert_drop(table, drop))
+    second = spark_rows(history.upsert_drop(table, drop)[0])
     assert first == second and len(table.versions()) == n_versions
 
 
