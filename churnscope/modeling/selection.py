@@ -38,7 +38,7 @@ from churnscope.sources.tables import new_work_dir
 log = logging.getLogger(__name__)
 
 N_FOLDS = 3
-PARALLEL_FITS = 6
+PARALLEL_FITS = 8
 
 # Logistic tuning grid: iteration caps, penalty strengths and thresholds.
 LOGISTIC_MAX_ITER = (100, 200, 300)
@@ -58,6 +58,19 @@ OTHER_GRIDS: dict[str, dict[str, tuple]] = {
 }
 
 
+# Rows per partition of cached model inputs. Iterative fits run one job per
+# iteration; sizing partitions by rows keeps small inputs in one task per job
+# and large ones spread over many.
+ROWS_PER_PARTITION = 100_000
+
+
+def _sized(df: DataFrame, n_rows: int) -> DataFrame:
+    """``df`` coalesced (no shuffle) to about ROWS_PER_PARTITION rows per
+    partition, when that means fewer partitions."""
+    wanted = max(1, -(-n_rows // ROWS_PER_PARTITION))
+    return df.coalesce(wanted) if wanted < df.rdd.getNumPartitions() else df
+
+
 class _Cache:
     """Frames persisted for iterative fitting, released together."""
 
@@ -69,6 +82,12 @@ class _Cache:
         self.frames.append(df)
         return df
 
+    def keep_sized(self, df: DataFrame) -> tuple[DataFrame, int]:
+        """Persist, count, and return a view sized to the row count."""
+        kept = self.keep(df)
+        n = kept.count()
+        return _sized(kept, n), n
+
     def release(self) -> None:
         for df in self.frames:
             df.unpersist()
@@ -92,9 +111,9 @@ def build_folds(train_stored: DataFrame, cache: _Cache, n_folds: int = N_FOLDS)
         fit_raw = rows.where(F.col("fold") != k)
         eval_raw = rows.where(F.col("fold") == k)
         pre = fit_preprocessing(fit_raw)
-        fit_in = cache.keep(apply_preprocessing(pre, fit_raw))
-        eval_in = cache.keep(apply_preprocessing(pre, eval_raw))
-        folds.append(Fold(k, fit_in, eval_in, fit_in.count(), eval_in.count()))
+        fit_in, n_fit = cache.keep_sized(apply_preprocessing(pre, fit_raw))
+        eval_in, n_eval = cache.keep_sized(apply_preprocessing(pre, eval_raw))
+        folds.append(Fold(k, fit_in, eval_in, n_fit, n_eval))
     return folds
 
 
@@ -160,7 +179,7 @@ def compare(train_stored: DataFrame, cache: _Cache, kinds: tuple[str, ...] = MOD
     """CV AUC and training AUC of each model type; best by CV AUC."""
     folds = build_folds(train_stored, cache)
     pre = fit_preprocessing(train_stored)
-    full = cache.keep(apply_preprocessing(pre, train_stored))
+    full, _ = cache.keep_sized(apply_preprocessing(pre, train_stored))
     tasks = [(kind, fold) for kind in kinds for fold in folds] + [(kind, None) for kind in kinds]
 
     def one(task):
@@ -296,9 +315,12 @@ def fit_and_score(stored: DataFrame, spec: Classifier) -> tuple[FittedClassifier
     """Fit preprocessing and the model on training rows; score test rows."""
     train = train_rows(stored)
     pre = fit_preprocessing(train)
-    train_in = apply_preprocessing(pre, train).persist(StorageLevel.MEMORY_AND_DISK)
-    fitted = spec.fit(train_in)
-    train_in.unpersist()
+    cache = _Cache()
+    try:
+        train_in, _ = cache.keep_sized(apply_preprocessing(pre, train))
+        fitted = spec.fit(train_in)
+    finally:
+        cache.release()
     return fitted, fitted.transform(apply_preprocessing(pre, test_rows(stored)))
 
 
