@@ -53,3 +53,22 @@ def test_export_job_equals_input(spark, sf001):
 
 def test_check_stored_matrix_matches_sql(spark, sf001):
     assert_same(datasets.check_stored_matrix_job(spark, sf001), duck(sf001), datasets.CHECK_STORED_MATRIX_SQL)
+
+
+def test_json_and_parquet_loaders_round_trip(spark, sf001, scratch_dir):
+    from churnscope.sources.files import scan, scan_json, scan_parquet, sink_parquet
+
+    events = spark.read.parquet(os.path.join(sf001, "listen_events.parquet"))
+    json_dir = os.path.join(scratch_dir, "json")
+    events.write.json(json_dir)
+    back = scan_json(spark, json_dir, S.EVENT_SCHEMA)
+    assert spark_rows(back) == spark_rows(events)
+    parquet_dir = os.path.join(scratch_dir, "parquet")
+    sink_parquet(events, parquet_dir)
+    assert spark_rows(scan_parquet(spark, parquet_dir)) == spark_rows(events)
+    with pytest.raises(Exception):
+        sink_parquet(events, parquet_dir)
+    csv_dir = os.path.join(scratch_dir, "plain-csv")
+    events.select("user_id", "page").write.option("header", True).csv(csv_dir)
+    plain = scan(spark, csv_dir, "csv", header=True)
+    assert plain.columns == ["user_id", "page"] and plain.count() == events.count()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from churnscope.operators import events, explore, features, labels, profile, split
+from churnscope.operators import engagement, events, explore, features, labels, profile, split
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -46,6 +46,8 @@ CASES = [
     (split.test_users_job, split.TEST_USERS_SQL),
     (split.split_events_job, split.SPLIT_EVENTS_SQL),
     (split.split_summary_job, split.SPLIT_SUMMARY_SQL),
+    (engagement.session_summary_job, engagement.SESSION_SUMMARY_SQL),
+    (engagement.churn_by_signup_month_job, engagement.CHURN_BY_SIGNUP_MONTH_SQL),
 ]
 
 
