@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnscope.sources.tables import checkpoint_root
@@ -17,9 +17,11 @@ def join_checked_broadcast(
     on: list[str] | str,
     how: str = "left",
     max_rows: int = BROADCAST_MAX_ROWS,
+    weight: Column | None = None,
 ) -> DataFrame:
     """Join ``big`` to ``small``, broadcasting ``small`` only when it has at
-    most ``max_rows`` rows. Beyond that the join is left to the planner: a
+    most ``max_rows`` rows (or, with ``weight``, a total weight of at most
+    ``max_rows``, e.g. the summed length of an array column). Beyond that the join is left to the planner: a
     shuffle join, whose hot partitions adaptive execution splits.
 
     ``small`` is checkpointed first: written once to the session's shared
@@ -28,6 +30,9 @@ def join_checked_broadcast(
     """
     checkpoint_root(small.sparkSession)
     small = small.checkpoint(eager=True)
-    n = small.count()
+    if weight is None:
+        n = small.count()
+    else:
+        n = small.agg(F.coalesce(F.sum(weight), F.lit(0))).first()[0]
     side = F.broadcast(small) if n <= max_rows else small
     return big.join(side, on, how)

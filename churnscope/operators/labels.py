@@ -53,7 +53,7 @@ def mark_remaining_cancellations(
     shuffle join otherwise. The event rows themselves are never sorted.
     """
     cancels = cancellation_times(events, user_col, ts_col)
-    joined = join_checked_broadcast(events, cancels, user_col, "left")
+    joined = join_checked_broadcast(events, cancels, user_col, "left", weight=F.size("_cancel_ts") + 1)
     remaining = F.size(F.filter(F.col("_cancel_ts"), lambda t: t >= F.col(ts_col)))
     return joined.withColumn(
         out_col, F.when(F.col("_cancel_ts").isNull(), F.lit(0)).otherwise(remaining).cast("bigint")
