@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from churnscope.sources.tables import LISTEN_EVENTS, new_work_dir, read_table, table_path
+
 NULL_TOKEN = "\\N"
 
 
@@ -39,6 +41,39 @@ def scan_json(spark: SparkSession, path: str, schema: T.StructType | None = None
     return scan(spark, path, "json", schema)
 
 
+# Raw event keys of a log line and the event columns they fill.
+RAW_TO_EVENT = (
+    ("ts", "ts", "bigint"),
+    ("userId", "user_id", "string"),
+    ("sessionId", "session_id", "bigint"),
+    ("itemInSession", "item_in_session", "int"),
+    ("page", "page", "string"),
+    ("auth", "auth", "string"),
+    ("method", "method", "string"),
+    ("status", "status", "int"),
+    ("level", "level", "string"),
+    ("artist", "artist", "string"),
+    ("song", "song", "string"),
+    ("length", "length", "double"),
+    ("firstName", "first_name", "string"),
+    ("lastName", "last_name", "string"),
+    ("gender", "gender", "string"),
+    ("location", "location", "string"),
+    ("userAgent", "user_agent", "string"),
+    ("registration", "registration", "bigint"),
+)
+RAW_EVENT_SCHEMA = ", ".join(f"{raw} {t}" for raw, _, t in RAW_TO_EVENT)
+
+
+def load_event_log_json(spark: SparkSession, path: str) -> DataFrame:
+    """Load line-delimited JSON event files with the declared raw schema
+    (no inference pass) and name the columns as in the event table. Lines
+    that do not fit the schema load as rows of NULLs (permissive mode); use
+    ``sources.log_lines`` to validate and quarantine them instead."""
+    raw = spark.read.schema(RAW_EVENT_SCHEMA).option("mode", "PERMISSIVE").json(path)
+    return raw.select(*[raw[r].alias(c) for r, c, _ in RAW_TO_EVENT])
+
+
 def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
     """Parquet files."""
     return spark.read.parquet(path)
@@ -82,3 +117,18 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     opts.pop("quoteAll")
     opts["mode"] = "FAILFAST"
     return spark.read.schema(schema).options(**opts).csv(path)
+
+
+# Jobs over the stored tables.
+
+
+def scan_parquet_job(spark: SparkSession, root: str) -> DataFrame:
+    """The event history loaded through the Parquet loader."""
+    return scan_parquet(spark, table_path(root, LISTEN_EVENTS))
+
+
+def sink_parquet_job(spark: SparkSession, root: str) -> DataFrame:
+    """The event history stored as new Parquet files and read back."""
+    out = new_work_dir(spark, "events-parquet")
+    sink_parquet(read_table(spark, root, LISTEN_EVENTS), out)
+    return scan_parquet(spark, out)

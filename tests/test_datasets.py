@@ -72,3 +72,11 @@ def test_json_and_parquet_loaders_round_trip(spark, sf001, scratch_dir):
     events.select("user_id", "page").write.option("header", True).csv(csv_dir)
     plain = scan(spark, csv_dir, "csv", header=True)
     assert plain.columns == ["user_id", "page"] and plain.count() == events.count()
+
+
+def test_parquet_jobs_return_the_history(spark, sf001):
+    from churnscope.sources import files
+
+    original = spark_rows(spark.read.parquet(os.path.join(sf001, "listen_events.parquet")))
+    assert spark_rows(files.scan_parquet_job(spark, sf001)) == original
+    assert spark_rows(files.sink_parquet_job(spark, sf001)) == original
