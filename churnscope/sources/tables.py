@@ -30,10 +30,12 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    When the session has none (a local run or a test), a private folder is
-    created and registered as the checkpoint directory, so later calls in
-    the same session reuse it. On a cluster the setting must name shared
-    storage; a machine-local folder would not survive executor loss.
+    When a local-mode session has none (a test or a laptop run), a private
+    folder is created and registered as the checkpoint directory, so later
+    calls in the same session reuse it. On a cluster the setting must name
+    shared storage, since a machine-local folder is invisible to other
+    executors and lost with its machine; a cluster session without it is
+    refused.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
@@ -42,6 +44,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
         return spark.sparkContext.getCheckpointDir() or configured
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a shared folder (HDFS, object store) for this job")
     local = tempfile.mkdtemp(prefix="churnscope-checkpoints-")
     log.warning("spark.checkpoint.dir is unset; using local folder %s", local)
     spark.sparkContext.setCheckpointDir(local)
