@@ -1,10 +1,12 @@
 """Restartable ingest of raw log drops into a typed events table and a
 quarantine of invalid lines.
 
-Source files are taken in batches. A batch parses its lines, drops events
-already written by earlier batches (by a 256-bit event digest) and repeats
-within itself, writes events and quarantine under a new attempt folder and
-then commits: the commit record lists the batch's files. A rerun skips
+Source files are taken in batches. A batch parses its lines, drops repeats
+within itself and events already written by earlier batches, writes events
+and quarantine under a new attempt folder and then commits: the commit
+record lists the batch's files. Events are stored partitioned by their UTC
+day; a repeated event has the same time, so a batch compares its 256-bit
+event digests only with the stored days it touches, not the whole table. A rerun skips
 committed files and redoes every other file from scratch, so the job can be
 stopped at any point, including during a write, and restarted any number
 of times; the committed tables always hold each valid event once and each
@@ -15,10 +17,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnscope import schema as S
+from churnscope.functions.time import utc_date
 from churnscope.plans.commit_log import new_attempt, read_commits, write_commit
 from churnscope.sources.log_lines import bad_lines_of, event_key, events_of_lines
 from churnscope.sources.tables import LOG_LINES, new_work_dir, read_table
@@ -50,7 +54,9 @@ class LogDropIngest:
     def _committed_events(self, attempts: list[str]) -> DataFrame | None:
         if not attempts:
             return None
-        return self.spark.read.parquet(*[self._path("events", a) for a in attempts])
+        paths = [self._path("events", a) for a in attempts]
+        base = f"{self.root.rstrip('/')}/events"
+        return self.spark.read.option("basePath", base).parquet(*paths)
 
     def events(self) -> DataFrame:
         """The committed events table."""
@@ -80,13 +86,23 @@ class LogDropIngest:
         names = self.spark.createDataFrame([(f,) for f in files], "source_file string")
         # The batch's file list has at most files_per_batch rows.
         batch = lines.join(F.broadcast(names), "source_file", "left_semi")
-        events = events_of_lines(batch).distinct().withColumn("event_key", event_key())
+        events = (
+            events_of_lines(batch)
+            .distinct()
+            .withColumn("event_key", event_key())
+            .withColumn("event_day", utc_date(F.col(S.TS)))
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        )
         earlier = self._committed_events(self.committed_attempts())
         if earlier is not None:
-            events = events.join(earlier.select("event_key"), "event_key", "left_anti")
-        events.write.mode("errorifexists").parquet(self._path("events", attempt))
+            # Calendar days of the batch: a short list, bounded by the span.
+            days = [r.event_day for r in events.select("event_day").distinct().collect()]
+            touched = earlier.where(F.col("event_day").isin(days)).select("event_day", "event_key")
+            events = events.join(touched, ["event_day", "event_key"], "left_anti")
+        events.write.mode("errorifexists").partitionBy("event_day").parquet(self._path("events", attempt))
         bad_lines_of(batch).write.mode("errorifexists").parquet(self._path("quarantine", attempt))
         write_commit(self.spark, self.root, names, attempt)
+        events.unpersist()
         return attempt
 
     def run(self, lines: DataFrame, max_batches: int | None = None) -> bool:
