@@ -133,7 +133,11 @@ class FeatureRefresher:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         clean = clean_events(batch).withColumn("_bucket", _user_bucket())
-        clean.write.mode("overwrite").partitionBy("_bucket").parquet(f"{self.history}/batch_id={batch_id}")
+        # One shuffle of the micro-batch by bucket: one file per bucket per
+        # batch instead of one per bucket per task.
+        clean.repartition("_bucket").write.mode("overwrite").partitionBy("_bucket").parquet(
+            f"{self.history}/batch_id={batch_id}"
+        )
         users = clean.select(S.USER, "_bucket").distinct()
         buckets = sorted(r._bucket for r in users.select("_bucket").distinct().collect())
         if not buckets:
