@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from churnscope.plans.commit_log import new_attempt, read_commits, write_commit
 from churnscope.sources.tables import read_parquet_if_exists
 
 
@@ -41,21 +42,79 @@ def read_stream(
 
 @dataclass
 class UpsertLog:
+    """Per-batch folders of changed rows, read as the latest row per key.
+
+    Every ``compact_every`` batches the latest rows are written as a
+    snapshot and committed; reads then combine the newest snapshot with the
+    batches after it only, so read cost stays bounded as the stream runs.
+    Compacting the same batch again (after a replay) writes an equal
+    snapshot, so it is idempotent.
+    """
+
     spark: SparkSession
     root: str
     keys: list[str]
+    compact_every: int = 20
+
+    def _batch_path(self, batch_id: int) -> str:
+        return f"{self.root.rstrip('/')}/batch_id={batch_id}"
+
+    def _snapshots_root(self) -> str:
+        return f"{self.root.rstrip('/')}/_snapshots"
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.root.rstrip('/')}/batch_id={batch_id}")
+        batch.write.mode("overwrite").parquet(self._batch_path(batch_id))
+        if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
+            self.compact(batch_id)
 
-    def read(self, schema: str | None = None) -> DataFrame | None:
-        """Latest row per key, without the batch id."""
+    def _latest_snapshot(self) -> tuple[int, str] | None:
+        commits = read_commits(self.spark, self._snapshots_root(), "upto bigint, location string")
+        if commits is None:
+            return None
+        row = commits.orderBy(F.desc("upto")).select("upto", "location").first()
+        return (row.upto, row.location) if row else None
+
+    def _latest_rows(self, upto: int | None) -> DataFrame | None:
+        """Latest row per key among the newest snapshot and the batches from
+        its own batch on (batch folders win over the snapshot on equal batch
+        ids, so a replayed batch always decides)."""
         stored = read_parquet_if_exists(self.spark, self.root)
-        if stored is None:
+        snapshot = self._latest_snapshot()
+        if snapshot is not None and upto is not None and snapshot[0] > upto:
+            snapshot = None
+        parts = []
+        if stored is not None:
+            if upto is not None:
+                stored = stored.where(F.col("batch_id") <= upto)
+            if snapshot is not None:
+                stored = stored.where(F.col("batch_id") >= snapshot[0])
+            parts.append(stored.withColumn("_src", F.lit(1)))
+        if snapshot is not None:
+            snap = self.spark.read.parquet(snapshot[1])
+            parts.append(snap.withColumn("batch_id", F.lit(snapshot[0])).withColumn("_src", F.lit(0)))
+        if not parts:
             return None
-        w = Window.partitionBy(*self.keys).orderBy(F.desc("batch_id"))
-        latest = stored.withColumn("_rank", F.row_number().over(w)).where("_rank = 1")
-        return latest.drop("_rank", "batch_id")
+        rows = parts[0]
+        for p in parts[1:]:
+            rows = rows.unionByName(p)
+        w = Window.partitionBy(*self.keys).orderBy(F.desc("batch_id"), F.desc("_src"))
+        return rows.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank", "_src")
+
+    def compact(self, upto: int) -> None:
+        """Write and commit a snapshot of the latest rows up to ``upto``."""
+        latest = self._latest_rows(upto)
+        if latest is None:
+            return
+        attempt = new_attempt()
+        location = f"{self._snapshots_root()}/data/attempt={attempt}"
+        latest.drop("batch_id").write.mode("errorifexists").parquet(location)
+        record = self.spark.createDataFrame([(upto, location)], "upto bigint, location string")
+        write_commit(self.spark, self._snapshots_root(), record, attempt)
+
+    def read(self) -> DataFrame | None:
+        """Latest row per key, without the batch id."""
+        latest = self._latest_rows(None)
+        return None if latest is None else latest.drop("batch_id")
 
 
 def run_to_end(writer) -> None:

@@ -125,3 +125,21 @@ def test_ingest_log_lines_each_event_once(spark, sf001, scratch_dir):
     assert spark_rows(events_out) == spark_rows(want)
     want_bad = parsed.where("reason IS NOT NULL").select("source_file", "line_no", "line", "reason")
     assert spark_rows(bad) == spark_rows(want_bad)
+
+
+def test_upsert_log_compaction_keeps_latest_rows(spark, scratch_dir):
+    from churnscope.streaming.common import UpsertLog
+
+    log = UpsertLog(spark, os.path.join(scratch_dir, "log"), ["k"], compact_every=2)
+    expected = {}
+    for batch_id in range(7):
+        rows = [(f"k{(batch_id + j) % 5}", batch_id * 10 + j) for j in range(3)]
+        for k, v in rows:
+            expected[k] = v
+        log.write_batch(spark.createDataFrame(rows, "k string, v long"), batch_id)
+    # Batch 6 written again after its compaction, with other values: the
+    # newest write of a batch decides.
+    log.write_batch(spark.createDataFrame([("k1", 61), ("k2", 62), ("k3", 60)], "k string, v long"), 6)
+    got = {r.k: r.v for r in log.read().collect()}
+    assert got == {**expected, "k1": 61, "k2": 62, "k3": 60}
+    assert os.path.isdir(os.path.join(scratch_dir, "log", "_snapshots"))
