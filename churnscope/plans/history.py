@@ -28,35 +28,69 @@ EVENT_IDENTITY = (S.USER, S.SESSION, S.ITEM)
 
 @dataclass
 class VersionedTable:
+    """Snapshots as lists of Parquet folders. A version's rows are the union
+    of its folders, so appending rows writes only the new folder. Each
+    version also records whether its rows are known to be distinct."""
+
     spark: SparkSession
     root: str
 
-    def versions(self) -> list[tuple[int, str]]:
-        """Committed (version, location) pairs, oldest first."""
-        commits = read_commits(self.spark, self.root, "version int, location string")
+    _SCHEMA = "version int, location string, is_distinct boolean"
+
+    def _records(self) -> list[tuple[int, str, bool]]:
+        commits = read_commits(self.spark, self.root, self._SCHEMA)
         if commits is None:
             return []
-        return sorted((r.version, r.location) for r in commits.select("version", "location").collect())
+        rows = commits.select("version", "location", "is_distinct").collect()
+        return sorted((r.version, r.location, bool(r.is_distinct)) for r in rows)
+
+    def versions(self) -> list[tuple[int, list[str]]]:
+        """Committed versions, oldest first, with their folders."""
+        by_version: dict[int, list[str]] = {}
+        for version, location, _ in self._records():
+            by_version.setdefault(version, []).append(location)
+        return sorted(by_version.items())
+
+    def current_is_distinct(self) -> bool:
+        records = self._records()
+        if not records:
+            return False
+        last = records[-1][0]
+        return all(d for v, _, d in records if v == last)
 
     def current(self) -> DataFrame | None:
         versions = self.versions()
         if not versions:
             return None
-        return self.spark.read.parquet(versions[-1][1])
+        return self.spark.read.parquet(*versions[-1][1])
 
-    def commit_location(self, location: str) -> int:
-        """Commit existing data at ``location`` as the next version."""
+    def _commit(self, locations: list[str], is_distinct: bool) -> int:
         versions = self.versions()
         version = versions[-1][0] + 1 if versions else 0
-        record = self.spark.createDataFrame([(version, location)], "version int, location string")
-        write_commit(self.spark, self.root, record, new_attempt())
+        rows = [(version, loc, is_distinct) for loc in locations]
+        write_commit(self.spark, self.root, self.spark.createDataFrame(rows, self._SCHEMA), new_attempt())
         return version
 
-    def write_version(self, df: DataFrame) -> int:
-        """Write ``df`` as a new snapshot and commit it."""
-        location = f"{self.root.rstrip('/')}/data/attempt={new_attempt()}"
+    def commit_location(self, location: str, is_distinct: bool = False) -> int:
+        """Commit existing data at ``location`` as the next version."""
+        return self._commit([location], is_distinct)
+
+    def _new_location(self) -> str:
+        return f"{self.root.rstrip('/')}/data/attempt={new_attempt()}"
+
+    def write_version(self, df: DataFrame, is_distinct: bool = False) -> int:
+        """Write ``df`` as a complete new snapshot and commit it."""
+        location = self._new_location()
         df.write.mode("errorifexists").parquet(location)
-        return self.commit_location(location)
+        return self._commit([location], is_distinct)
+
+    def append_version(self, rows: DataFrame, is_distinct: bool) -> int:
+        """Commit the current version's folders plus a new folder holding
+        ``rows``; only the new rows are written."""
+        location = self._new_location()
+        rows.write.mode("errorifexists").parquet(location)
+        previous = self.versions()[-1][1] if self.versions() else []
+        return self._commit(previous + [location], is_distinct)
 
 
 def _null_safe_on(left: DataFrame, right: DataFrame, cols) -> list:
@@ -80,12 +114,22 @@ def merge_history(history: DataFrame, drop: DataFrame) -> DataFrame:
 def upsert_drop(table: VersionedTable, drop: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Merge a drop into the newest version; write a new version only when
     the drop adds events, so a rerun with the same drop changes nothing.
-    Returns (newest version, the added events). The added events are
-    persisted: they are computed once, then counted, written and reused."""
+    Returns (newest version, the added events).
+
+    The first merge de-duplicates the stored history once and writes it
+    whole. Every later merge appends: the new version is the previous
+    folders plus one folder of the added events, which are distinct and
+    differ from every stored row (their event identity is new). The added
+    events are persisted, so they are computed once, counted, written and
+    reused.
+    """
     history = table.current()
     added = new_drop_events(history, drop).persist(StorageLevel.MEMORY_AND_DISK)
     if added.count() > 0:
-        table.write_version(history.distinct().unionByName(added))
+        if table.current_is_distinct():
+            table.append_version(added, is_distinct=True)
+        else:
+            table.write_version(history.distinct().unionByName(added), is_distinct=True)
     return table.current(), added
 
 

@@ -121,3 +121,19 @@ def test_refresh_recomputes_only_users_with_new_events(spark, sf001):
     assert len(got_rows) == len(want_rows)
     assert not same_rows(got_rows, want_rows)
     assert added_users.count() > 0
+
+
+def test_later_merges_append_only_new_events(spark, sf001, lines, scratch_dir):
+    table = history.VersionedTable(spark, os.path.join(scratch_dir, "appending"))
+    table.commit_location(os.path.join(sf001, "listen_events.parquet"))
+    drop = valid_events(parse_lines(lines))
+    first_half = drop.where(F.col("ts") % 2 == 0)
+    merged_once, _ = history.upsert_drop(table, first_half)
+    assert len(table.versions()[-1][1]) == 1
+    merged_twice, added = history.upsert_drop(table, drop)
+    # The second merge adds one folder holding only the new events.
+    assert len(table.versions()[-1][1]) == 2
+    assert added.count() > 0
+    hist = spark.read.parquet(os.path.join(sf001, "listen_events.parquet"))
+    want = spark_rows(history.merge_history(history.merge_history(hist, first_half), drop))
+    assert spark_rows(merged_twice) == want
