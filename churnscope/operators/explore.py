@@ -68,18 +68,16 @@ def overview(events: DataFrame, n: int = 10, width: int = 25) -> DataFrame:
         .groupBy("view", "value")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    parts = [per_row]
-    for view, column in OVERVIEW_USER_VIEWS:
-        parts.append(
-            events.select(S.USER, F.col(column).cast("string").alias("value"))
-            .distinct()
-            .groupBy("value")
-            .agg(F.count(F.lit(1)).alias("n"))
-            .select(F.lit(view).alias("view"), "value", "n")
-        )
-    counts = parts[0]
-    for p in parts[1:]:
-        counts = counts.unionByName(p)
+    user_views = F.inline(
+        F.array(*[F.struct(F.lit(v).alias("view"), F.col(c).cast("string").alias("value")) for v, c in OVERVIEW_USER_VIEWS])
+    )
+    per_user = (
+        events.select(S.USER, user_views)
+        .distinct()
+        .groupBy("view", "value")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    counts = per_row.unionByName(per_user)
     w = Window.partitionBy("view").orderBy(F.desc("n"), F.col("value").asc_nulls_last())
     ranked = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
     return ranked.select(
