@@ -12,7 +12,8 @@ passes feed each other:
    half-up rounding, lifetime counts, the label and the gender.
 
 Level changes need event order; they come from the bucketed ordered pass in
-``ordering`` and join the per-user rows on the user key. Each pass combines
+``ordering``, which also carries each user's greatest gender, and join the
+per-user rows on the user key. Each pass combines
 map-side before its shuffle, so the hot account is reduced inside the tasks
 that read it.
 """
@@ -70,16 +71,6 @@ def level_changes(events: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS) -> Data
     return count_value_changes(events, S.LEVEL, bucket_ms=bucket_ms)
 
 
-def greatest_value_per_user(events: DataFrame, column: str) -> DataFrame:
-    """Per user with a non-NULL value: the greatest one. Distinct pairs are
-    taken first with a hash aggregation, so the string maximum only runs over
-    a handful of rows per user."""
-    pairs = events.where(F.col(column).isNotNull()).groupBy(S.USER, column).agg(F.count(F.lit(1)).alias("_n"))
-    # The count keeps the pair aggregation from being folded into the
-    # maximum, which would sort every event row instead of hashing them.
-    return pairs.groupBy(S.USER).agg(F.max(F.when(F.col("_n") > 0, F.col(column))).alias(column))
-
-
 def feature_matrix(events: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
     """One row per user of clean ``events``: user_id, churned, 15 session
     averages, n_level_changes, n_downgrades, n_upgrades, gender."""
@@ -111,11 +102,9 @@ def feature_matrix(events: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS) -> Dat
         round_quotient_half_up(F.sum("_artists"), F.count(F.lit(1))).alias("avg_artists"),
         *[F.sum(f"_t{i}").cast("bigint").alias(name) for i, (name, _) in enumerate(S.USER_PAGE_COUNTS)],
     )
-    changes = level_changes(events, bucket_ms)
-    matrix = (
-        per_user.join(changes, S.USER, "left")
-        .join(greatest_value_per_user(events, S.GENDER), S.USER, "left")
-    ).withColumn(
+    # The ordered pass also carries the greatest gender per user.
+    ordered = count_value_changes(events, S.LEVEL, bucket_ms=bucket_ms, greatest=(S.GENDER,))
+    matrix = per_user.join(ordered, S.USER, "left").withColumn(
         "n_level_changes", F.coalesce(F.col("n_level_changes"), F.lit(0).cast("bigint"))
     )
     return matrix.select(*S.FEATURE_MATRIX_COLUMNS)

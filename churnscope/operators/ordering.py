@@ -38,32 +38,41 @@ def count_value_changes(
     ts_col: str = S.TS,
     out_col: str = "n_level_changes",
     bucket_ms: int = DEFAULT_BUCKET_MS,
+    greatest: tuple[str, ...] = (),
 ) -> DataFrame:
     """Per user: the number of adjacent rows, in ``order_cols`` order, whose
     ``value_col`` differs (NULL compares as a value). One row per user; a
-    user with a single row has 0."""
+    user with a single row has 0.
+
+    ``greatest`` columns are carried along: their greatest non-NULL value per
+    user is returned too. The per-bucket aggregation already runs over rows
+    sorted by user and bucket, so this costs no extra pass."""
     key = F.struct(*[F.col(c) for c in order_cols])
     rows = events.select(
         F.col(user_col).alias("_u"),
         time_bucket(ts_col, bucket_ms).alias("_b"),
         key.alias("_k"),
         F.struct(F.col(value_col).alias("v")).alias("_v"),
+        *[F.col(c) for c in greatest],
     )
     w = Window.partitionBy("_u", "_b").orderBy("_k")
     prev = F.lag("_v").over(w)
-    marked = rows.select("_u", "_b", "_k", "_v", (prev.isNotNull() & ~prev.eqNullSafe(F.col("_v"))).alias("_chg"))
+    marked = rows.select(
+        "_u", "_b", "_k", "_v", *greatest, (prev.isNotNull() & ~prev.eqNullSafe(F.col("_v"))).alias("_chg")
+    )
     per_bucket = marked.groupBy("_u", "_b").agg(
         F.count_if("_chg").alias("_inner"),
         F.min_by("_v", "_k").alias("_first"),
         F.max_by("_v", "_k").alias("_last"),
+        *[F.max(c).alias(c) for c in greatest],
     )
     w2 = Window.partitionBy("_u").orderBy("_b")
     prev_last = F.lag("_last").over(w2)
     boundary = F.when(prev_last.isNotNull() & ~prev_last.eqNullSafe(F.col("_first")), 1).otherwise(0)
     return (
-        per_bucket.select("_u", (F.col("_inner") + boundary).alias("_n"))
+        per_bucket.select("_u", (F.col("_inner") + boundary).alias("_n"), *greatest)
         .groupBy("_u")
-        .agg(F.sum("_n").cast("bigint").alias(out_col))
+        .agg(F.sum("_n").cast("bigint").alias(out_col), *[F.max(c).alias(c) for c in greatest])
         .withColumnRenamed("_u", user_col)
     )
 
