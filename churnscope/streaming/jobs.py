@@ -21,6 +21,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from churnscope import schema as S
 from churnscope.functions.time import utc_date, utc_hour_start
@@ -31,7 +32,14 @@ from churnscope.sources.log_lines import bad_lines_of, event_key, events_of_line
 from churnscope.sources.tables import LISTEN_EVENTS, LOG_LINES, new_work_dir, read_parquet_if_exists, table_path
 from churnscope.streaming.common import UpsertLog, read_stream, run_to_end
 
-LOG_LINE_SCHEMA = "source_file string, line_no bigint, line string"
+# Columns of a raw log line.
+LOG_LINE_SCHEMA = T.StructType(
+    [
+        T.StructField("source_file", T.StringType()),
+        T.StructField("line_no", T.LongType()),
+        T.StructField("line", T.StringType()),
+    ]
+)
 
 
 @dataclass
@@ -182,9 +190,6 @@ def stream_user_features_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_ingest_log_lines_job(spark: SparkSession, root: str) -> DataFrame:
-    from pyspark.sql import types as T
-
-    schema = T._parse_datatype_string(LOG_LINE_SCHEMA)
-    lines = read_stream(spark, table_path(root, LOG_LINES), schema)
+    lines = read_stream(spark, table_path(root, LOG_LINES), LOG_LINE_SCHEMA)
     events, _ = ingest_log_lines(lines, StreamPaths(new_work_dir(spark, "stream-ingest")))
     return events
