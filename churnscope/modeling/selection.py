@@ -175,9 +175,14 @@ def _pick_best(scores: dict[str, float | None], order: list[str]) -> str:
     return best
 
 
-def compare(train_stored: DataFrame, cache: _Cache, kinds: tuple[str, ...] = MODEL_TYPES) -> Leaderboard:
+def compare(
+    train_stored: DataFrame,
+    cache: _Cache,
+    kinds: tuple[str, ...] = MODEL_TYPES,
+    folds: list[Fold] | None = None,
+) -> Leaderboard:
     """CV AUC and training AUC of each model type; best by CV AUC."""
-    folds = build_folds(train_stored, cache)
+    folds = folds if folds is not None else build_folds(train_stored, cache)
     pre = fit_preprocessing(train_stored)
     full, _ = cache.keep_sized(apply_preprocessing(pre, train_stored))
     tasks = [(kind, fold) for kind in kinds for fold in folds] + [(kind, None) for kind in kinds]
@@ -390,8 +395,8 @@ def churn_modeling(stored: DataFrame) -> ModelingResult:
     train = train_rows(per_user)
     cache = _Cache()
     try:
-        board = compare(train, cache)
         folds = build_folds(train, cache)
+        board = compare(train, cache, folds=folds)
         best = board.best
         params = tune(best, folds)
     finally:
