@@ -131,6 +131,7 @@ def test_upsert_log_compaction_keeps_latest_rows(spark, scratch_dir):
     from churnscope.streaming.common import UpsertLog
 
     log = UpsertLog(spark, os.path.join(scratch_dir, "log"), ["k"], compact_every=2)
+    # Made-up keyed rows for the test, several batches updating the same keys.
     expected = {}
     for batch_id in range(7):
         rows = [(f"k{(batch_id + j) % 5}", batch_id * 10 + j) for j in range(3)]
