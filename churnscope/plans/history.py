@@ -163,7 +163,9 @@ def merge_drops_job(spark: SparkSession, root: str) -> DataFrame:
     """The event history after upserting the stored log drop."""
     table = VersionedTable(spark, new_work_dir(spark, "event-history"))
     table.commit_location(table_path(root, LISTEN_EVENTS))
-    merged, _ = upsert_drop(table, _drop_events(spark, root))
+    merged, added = upsert_drop(table, _drop_events(spark, root))
+    # The merged history is read from storage; the cached events are done.
+    added.unpersist()
     return merged
 
 
@@ -177,5 +179,7 @@ def refresh_user_features_job(spark: SparkSession, root: str) -> DataFrame:
     history = history_table.current()
     features_table.write_version(feature_matrix(clean_events(history)))
     merged, added = upsert_drop(history_table, _drop_events(spark, root))
-    return upsert_features(features_table, merged, added)
+    refreshed = upsert_features(features_table, merged, added)
+    added.unpersist()
+    return refreshed
 
