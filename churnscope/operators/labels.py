@@ -49,8 +49,9 @@ def mark_remaining_cancellations(
     after the row's ts (rows with equal ts are peers).
 
     Cancellations are few per user, so their times are gathered per user
-    and joined back: broadcast when their row count is checked small, a
-    shuffle join otherwise. The event rows themselves are never sorted.
+    and joined back: broadcast when the total number of gathered times is
+    checked to be small, a shuffle join otherwise. The event rows themselves
+    are never sorted or shuffled on the broadcast path.
     """
     cancels = cancellation_times(events, user_col, ts_col)
     joined = join_checked_broadcast(events, cancels, user_col, "left", weight=F.size("_cancel_ts") + 1)

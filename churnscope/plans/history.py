@@ -12,7 +12,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from churnscope import schema as S
 from churnscope.operators.events import clean_events
