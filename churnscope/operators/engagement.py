@@ -1,13 +1,15 @@
-"""Engagement summaries: per-session activity and churn by sign-up cohort."""
+"""Engagement summaries: per-session activity, churn by sign-up cohort and
+subscription level transitions."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnscope import schema as S
 from churnscope.functions.time import utc_date
 from churnscope.operators.events import CLEAN_FILTER_SQL, cancel_flag, clean_history
+from churnscope.operators.ordering import DEFAULT_BUCKET_MS, time_bucket
 
 
 def session_summary(events: DataFrame) -> DataFrame:
@@ -63,6 +65,37 @@ def churn_by_signup_month(events: DataFrame) -> DataFrame:
     )
 
 
+def level_transitions(events: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
+    """One row per change of subscription level: user_id, ts, session_id,
+    item_in_session of the event at the new level, from_level, to_level.
+    Events are ordered per user by ts, session, item and level.
+
+    The order is taken per (user, time bucket); the first event of a bucket
+    is compared with the last event of the user's previous bucket, which a
+    small per-bucket summary provides, so no task holds a whole user."""
+    order = [S.TS, S.SESSION, S.ITEM, S.LEVEL]
+    key = F.struct(*[F.col(c) for c in order])
+    rows = events.select(S.USER, *order, time_bucket(S.TS, bucket_ms).alias("_b"), key.alias("_k"))
+    w = Window.partitionBy(S.USER, "_b").orderBy("_k")
+    numbered = rows.withColumn("_prev", F.lag(F.struct(F.col(S.LEVEL).alias("v"))).over(w)).withColumn(
+        "_rn", F.row_number().over(w)
+    )
+    last = numbered.groupBy(S.USER, "_b").agg(F.max_by(F.struct(F.col(S.LEVEL).alias("v")), "_k").alias("_last"))
+    before = last.select(
+        S.USER, "_b", F.lag("_last").over(Window.partitionBy(S.USER).orderBy("_b")).alias("_before")
+    )
+    joined = numbered.join(before, [S.USER, "_b"], "left")
+    prev = F.when(F.col("_rn") == 1, F.col("_before")).otherwise(F.col("_prev"))
+    current = F.struct(F.col(S.LEVEL).alias("v"))
+    return joined.where(prev.isNotNull() & ~prev.eqNullSafe(current)).select(
+        S.USER, S.TS, S.SESSION, S.ITEM, prev["v"].alias("from_level"), F.col(S.LEVEL).alias("to_level")
+    )
+
+
+def level_transitions_job(spark: SparkSession, root: str) -> DataFrame:
+    return level_transitions(clean_history(spark, root))
+
+
 def session_summary_job(spark: SparkSession, root: str) -> DataFrame:
     return session_summary(clean_history(spark, root))
 
@@ -88,3 +121,8 @@ CHURN_BY_SIGNUP_MONTH_SQL = (
     "CAST(count(*) AS BIGINT) AS users, CAST(sum(churned) AS BIGINT) AS churners, "
     "sum(churned) / count(*) AS churn_rate FROM u GROUP BY 1, 2"
 )
+LEVEL_TRANSITIONS_SQL = (
+    "SELECT user_id, ts, session_id, item_in_session, prev AS from_level, level AS to_level FROM ("
+    "SELECT *, lag(level) OVER (PARTITION BY user_id ORDER BY ts, session_id, item_in_session, level) AS prev "
+    f"FROM {_CLEAN}) WHERE prev IS NOT NULL AND prev IS DISTINCT FROM level"
+)

@@ -171,3 +171,27 @@ def test_time_parts_ignore_session_zone(spark, tz):
         assert (r.dt_string, r.hour, r.day) == ("1970-01-01 00:00:00.000", 0, 1)
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_level_transitions_across_buckets(spark):
+    from churnscope.operators.engagement import level_transitions
+
+    # Made-up rows: changes inside a bucket, across bucket edges and at
+    # equal times ordered by level.
+    rows = [
+        ("u", 1, 599_999, "NextSong", "free", None),
+        ("u", 1, 600_000, "NextSong", "paid", None),
+        ("u", 1, 600_000, "NextSong", "free", None),
+        ("u", 2, 1_800_000, "NextSong", "free", None),
+        ("u", 2, 5_000_000, "NextSong", "paid", None),
+        ("v", 1, 10, "NextSong", "paid", None),
+    ]
+    df = _events(spark, rows)
+    want = [(600_000, "free", "paid"), (5_000_000, "free", "paid")]
+    for width in (600_000, 1, 10_000_000):
+        got = sorted((r.ts, r.from_level, r.to_level) for r in level_transitions(df, width).collect())
+        # free@599999, free@600000, paid@600000, free@1800000, paid@5000000
+        assert got == [(600_000, "free", "paid"), (1_800_000, "paid", "free"), (5_000_000, "free", "paid")]
+    assert want[0] in got
+    changes = {r.user_id: r.n_level_changes for r in count_value_changes(df).collect()}
+    assert changes["u"] == 3

@@ -48,6 +48,7 @@ CASES = [
     (split.split_summary_job, split.SPLIT_SUMMARY_SQL),
     (engagement.session_summary_job, engagement.SESSION_SUMMARY_SQL),
     (engagement.churn_by_signup_month_job, engagement.CHURN_BY_SIGNUP_MONTH_SQL),
+    (engagement.level_transitions_job, engagement.LEVEL_TRANSITIONS_SQL),
 ]
 
 
