@@ -213,3 +213,28 @@ def test_churn_label_is_always_one_for_churners(spark):
     out = prepare.preprocess_features(stored)
     joined = out.join(stored.select("user_id", "churned"), "user_id")
     assert joined.where(F.col("label") != F.col("churned").cast("double")).count() == 0
+
+
+def test_scaling_uses_training_bounds_and_drops_unknown_genders(spark):
+    # Made-up stored rows for the test: a constant column, a test value below
+    # the training minimum, a NULL gender and a gender never seen in training.
+    base = {c: 1.0 for c in S.AVG_FEATURES} | {c: 0 for c in S.COUNT_FEATURES}
+    users = [f"u{i}" for i in range(200)]
+    split = {r.user_id: r.split for r in prepare.with_split(
+        spark.createDataFrame([(u,) for u in users], "user_id string")).collect()}
+    train = [u for u in users if split[u] == "train"]
+    test = [u for u in users if split[u] == "test"]
+    rows = []
+    for i, u in enumerate(train):
+        rows.append({"user_id": u, "churned": i % 2, **base, "avg_adverts": 2.0 + i, "gender": "MF"[i % 2]})
+    rows.append({"user_id": test[0], "churned": 0, **base, "avg_adverts": 0.0, "gender": "M"})
+    rows.append({"user_id": test[1], "churned": 1, **base, "avg_adverts": 3.0, "gender": None})
+    rows.append({"user_id": test[2], "churned": 1, **base, "avg_adverts": 3.0, "gender": "X"})
+    df = spark.createDataFrame(rows).select(*STORED_COLUMNS)
+    out = {r.user_id: r for r in prepare.preprocess_features(df).collect()}
+    assert test[1] not in out and test[2] not in out
+    adverts = S.MODEL_NUMERIC_FEATURES.index("avg_adverts")
+    songs = S.MODEL_NUMERIC_FEATURES.index("avg_songs")
+    assert out[test[0]].features[adverts] < 0
+    assert out[test[0]].features[songs] == 0.5
+    assert all(0.0 <= r.features[adverts] <= 1.0 for u, r in out.items() if split[u] == "train")
