@@ -195,3 +195,20 @@ def test_level_transitions_across_buckets(spark):
     assert want[0] in got
     changes = {r.user_id: r.n_level_changes for r in count_value_changes(df).collect()}
     assert changes["u"] == 3
+
+
+def test_quoted_page_names_and_two_genders(spark):
+    # Made-up rows: a page name with quotes, and one user seen as M, F and NULL.
+    full = [
+        (1000, "g", 1, 0, "It's \"odd\"", "Logged In", "GET", 200, "free", None, None, None, None, None, "M", None, None, None),
+        (2000, "g", 1, 1, "NextSong", "Logged In", "GET", 200, "free", "A", "s", 1.0, None, None, "F", None, None, None),
+        (3000, "g", 2, 0, "Home", "Logged In", "GET", 200, "free", None, None, None, None, None, None, None, None, None),
+    ]
+    df = spark.createDataFrame(full, S.EVENT_SCHEMA)
+    assert ev.filter_page(df, "It's \"odd\"").count() == 1
+    counts = {r.page: r.n for r in explore.value_counts(df, "page").collect()}
+    assert counts["It's \"odd\""] == 1
+    matrix = features.feature_matrix(df).collect()
+    assert len(matrix) == 1 and matrix[0].gender == "M"
+    pairs = {(r.user_id, r.gender) for r in labels.user_attribute_pairs(df, "gender").collect()}
+    assert pairs == {("g", "M"), ("g", "F"), ("g", None)}
