@@ -3,7 +3,7 @@ subscription level transitions."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnscope import schema as S
@@ -92,6 +92,30 @@ def level_transitions(events: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS) ->
     )
 
 
+def utc_week_start(ts_ms: str | Column) -> Column:
+    """Monday of the UTC week holding the instant (1970-01-01 was a
+    Thursday, so day d starts its week on d - (d + 3) mod 7)."""
+    ms = F.col(ts_ms) if isinstance(ts_ms, str) else ts_ms
+    day = ((ms - F.pmod(ms, F.lit(86_400_000))) / F.lit(86_400_000)).cast("int")
+    return F.date_from_unix_date(day - F.pmod(day + F.lit(3), F.lit(7)))
+
+
+def weekly_activity(events: DataFrame) -> DataFrame:
+    """Per user and UTC week (Monday start): events, song plays, thumbs up
+    and thumbs down; weeks without events are absent."""
+    page = F.col(S.PAGE)
+    return events.groupBy(S.USER, utc_week_start(S.TS).alias("week_start")).agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_if(page == S.SONG_PAGE).alias("song_plays"),
+        F.count_if(page == "Thumbs Up").alias("thumbs_up"),
+        F.count_if(page == "Thumbs Down").alias("thumbs_down"),
+    )
+
+
+def weekly_activity_job(spark: SparkSession, root: str) -> DataFrame:
+    return weekly_activity(clean_history(spark, root))
+
+
 def level_transitions_job(spark: SparkSession, root: str) -> DataFrame:
     return level_transitions(clean_history(spark, root))
 
@@ -126,3 +150,10 @@ LEVEL_TRANSITIONS_SQL = (
     "SELECT *, lag(level) OVER (PARTITION BY user_id ORDER BY ts, session_id, item_in_session, level) AS prev "
     f"FROM {_CLEAN}) WHERE prev IS NOT NULL AND prev IS DISTINCT FROM level"
 )
+WEEKLY_ACTIVITY_SQL = (
+    "SELECT user_id, CAST(date_trunc('week', make_timestamp(ts * 1000)) AS DATE) AS week_start, "
+    "CAST(count(*) AS BIGINT) AS events, CAST(count(*) FILTER (WHERE page = 'NextSong') AS BIGINT) AS song_plays, "
+    "CAST(count(*) FILTER (WHERE page = 'Thumbs Up') AS BIGINT) AS thumbs_up, "
+    "CAST(count(*) FILTER (WHERE page = 'Thumbs Down') AS BIGINT) AS thumbs_down "
+    f"FROM {_CLEAN} GROUP BY 1, 2"
+)

@@ -49,6 +49,7 @@ CASES = [
     (engagement.session_summary_job, engagement.SESSION_SUMMARY_SQL),
     (engagement.churn_by_signup_month_job, engagement.CHURN_BY_SIGNUP_MONTH_SQL),
     (engagement.level_transitions_job, engagement.LEVEL_TRANSITIONS_SQL),
+    (engagement.weekly_activity_job, engagement.WEEKLY_ACTIVITY_SQL),
 ]
 
 
