@@ -176,30 +176,34 @@ AVG_ARTISTS_SQL = (
     "count(DISTINCT artist) + max(CASE WHEN artist IS NULL THEN 1 ELSE 0 END) AS a "
     f"FROM {_CLEAN} GROUP BY 1, 2) GROUP BY user_id"
 )
-LEVEL_CHANGES_SQL = (
-    "SELECT user_id, CAST(count(*) FILTER (WHERE nxt IS NOT NULL AND nxt IS DISTINCT FROM level) AS BIGINT) "
-    "AS n_level_changes FROM (SELECT user_id, level, lead(level) OVER (PARTITION BY user_id "
-    f"ORDER BY ts, session_id, item_in_session, level) AS nxt FROM {_CLEAN}) GROUP BY user_id"
-)
+def _level_changes_sql(source: str = _CLEAN) -> str:
+    return (
+        "SELECT user_id, CAST(count(*) FILTER (WHERE nxt IS NOT NULL AND nxt IS DISTINCT FROM level) AS BIGINT) "
+        "AS n_level_changes FROM (SELECT user_id, level, lead(level) OVER (PARTITION BY user_id "
+        f"ORDER BY ts, session_id, item_in_session, level) AS nxt FROM {source}) GROUP BY user_id"
+    )
+
 
+LEVEL_CHANGES_SQL = _level_changes_sql()
 
-def _avg_feature_sql(name: str, page: str) -> str:
+
+def _avg_feature_sql(name: str, page: str, source: str = _CLEAN) -> str:
     return (
         f"LEFT JOIN (SELECT user_id, {_round2('sum(n)', 'count(*)')} AS {name} FROM (SELECT user_id, session_id, "
-        f"count(*) AS n FROM {_CLEAN} WHERE page = '{page}' GROUP BY 1, 2) GROUP BY 1) USING (user_id)"
+        f"count(*) AS n FROM {source} WHERE page = '{page}' GROUP BY 1, 2) GROUP BY 1) USING (user_id)"
     )
 
 
-def _feature_matrix_sql() -> str:
+def _feature_matrix_sql(source: str = _CLEAN) -> str:
     joins = [
         f"LEFT JOIN (SELECT user_id, {_round2('sum(a)', 'count(*)')} AS avg_artists FROM (SELECT user_id, session_id, "
         "count(DISTINCT artist) + max(CASE WHEN artist IS NULL THEN 1 ELSE 0 END) AS a "
-        f"FROM {_CLEAN} GROUP BY 1, 2) GROUP BY 1) USING (user_id)",
-        f"LEFT JOIN ({LEVEL_CHANGES_SQL}) USING (user_id)",
+        f"FROM {source} GROUP BY 1, 2) GROUP BY 1) USING (user_id)",
+        f"LEFT JOIN ({_level_changes_sql(source)}) USING (user_id)",
     ]
-    joins += [_avg_feature_sql(name, page) for name, page in SESSION_PAGES]
+    joins += [_avg_feature_sql(name, page, source) for name, page in SESSION_PAGES]
     joins += [
-        f"LEFT JOIN (SELECT user_id, count(*) AS {name} FROM {_CLEAN} WHERE page = '{page}' GROUP BY 1) USING (user_id)"
+        f"LEFT JOIN (SELECT user_id, count(*) AS {name} FROM {source} WHERE page = '{page}' GROUP BY 1) USING (user_id)"
         for name, page in S.USER_PAGE_COUNTS
     ]
     cols = []
@@ -216,9 +220,50 @@ def _feature_matrix_sql() -> str:
             cols.append(f"CAST(coalesce({c}, 0) AS BIGINT) AS {c}")
     base = (
         "(SELECT user_id, CAST(max(CASE WHEN page = 'Cancellation Confirmation' THEN 1 ELSE 0 END) AS INTEGER) AS churned, "
-        f"max(gender) AS gender FROM {_CLEAN} GROUP BY user_id) u"
+        f"max(gender) AS gender FROM {source} GROUP BY user_id) u"
     )
     return f"SELECT {', '.join(cols)} FROM {base} " + " ".join(joins)
 
 
 FEATURE_MATRIX_SQL = _feature_matrix_sql()
+
+# Forward churn: features before a cutoff 28 days before the last clean
+# event; label from cancellations at or after it; users who cancelled before
+# the cutoff left out.
+_CUTOFF = f"(SELECT max(ts) - CAST(2419200000 AS BIGINT) FROM {_CLEAN})"
+_BEFORE = f"(SELECT * FROM {_CLEAN} WHERE ts < {_CUTOFF})"
+FORWARD_CHURN_DATASET_SQL = (
+    "SELECT m.user_id, CAST(CASE WHEN a.user_id IS NULL THEN 0 ELSE 1 END AS INTEGER) AS churned, "
+    + ", ".join(f"m.{c}" for c in S.FEATURE_MATRIX_COLUMNS[2:])
+    + f" FROM ({_feature_matrix_sql(_BEFORE)}) m LEFT JOIN (SELECT DISTINCT user_id FROM {_CLEAN} "
+    f"WHERE ts >= {_CUTOFF} AND page = 'Cancellation Confirmation') a USING (user_id) WHERE m.churned = 0"
+)
+
+
+def forward_churn_dataset(events: DataFrame, cutoff_ms: int, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
+    """Features from clean events before ``cutoff_ms``; churned = 1 when the
+    user confirms a cancellation at or after it. Users who had already
+    cancelled before the cutoff are left out. Columns as the feature
+    matrix."""
+    before = events.where(F.col(S.TS) < F.lit(cutoff_ms))
+    matrix = feature_matrix(before, bucket_ms).where(F.col("churned") == 0).drop("churned")
+    later = (
+        events.where((F.col(S.TS) >= F.lit(cutoff_ms)) & (F.col(S.PAGE) == F.lit(S.CANCEL_PAGE)))
+        .select(S.USER)
+        .distinct()
+        .withColumn("churned", F.lit(1))
+    )
+    labelled = matrix.join(later, S.USER, "left").withColumn(
+        "churned", F.coalesce(F.col("churned"), F.lit(0)).cast("int")
+    )
+    return labelled.select(*S.FEATURE_MATRIX_COLUMNS)
+
+
+FORWARD_HORIZON_MS = 28 * 86_400_000
+
+
+def forward_churn_dataset_job(spark: SparkSession, root: str) -> DataFrame:
+    """Forward churn rows with the cutoff 28 days before the last event."""
+    events = clean_history(spark, root)
+    last = events.agg(F.max(S.TS)).first()[0]
+    return forward_churn_dataset(events, int(last) - FORWARD_HORIZON_MS)

@@ -50,6 +50,7 @@ CASES = [
     (engagement.churn_by_signup_month_job, engagement.CHURN_BY_SIGNUP_MONTH_SQL),
     (engagement.level_transitions_job, engagement.LEVEL_TRANSITIONS_SQL),
     (engagement.weekly_activity_job, engagement.WEEKLY_ACTIVITY_SQL),
+    (features.forward_churn_dataset_job, features.FORWARD_CHURN_DATASET_SQL),
 ]
 
 
