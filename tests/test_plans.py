@@ -77,3 +77,28 @@ def test_scans_read_only_needed_columns(spark, sf001):
     text = plan_text(explore.song_plays_by_hour_job(spark, sf001))
     schemas = re.findall(r"ReadSchema: struct<([^>]*)>", text)
     assert schemas and all(set(s.split(",")) <= {"ts:bigint", "user_id:string", "page:string"} for s in schemas)
+
+
+def test_checked_broadcast_falls_back_to_a_shuffle_join(spark, sf001):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from churnscope.operators.joins import join_checked_broadcast
+    from tests.compare import spark_rows
+
+    events = spark.read.parquet(os.path.join(sf001, "listen_events.parquet")).select("user_id", "ts")
+    small = events.groupBy("user_id").agg(F.max("ts").alias("last_ts"))
+    wide = join_checked_broadcast(events, small, "user_id", "left")
+    assert "BroadcastHashJoin" in plan_text(wide)
+    want = spark_rows(wide)
+    # Beyond the limit the join is left to the planner; with the planner's own
+    # broadcast switched off it must be a shuffle join with the same rows.
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        narrow = join_checked_broadcast(events, small, "user_id", "left", max_rows=0)
+        assert "SortMergeJoin" in plan_text(narrow)
+        assert spark_rows(narrow) == want
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
