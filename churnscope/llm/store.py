@@ -17,12 +17,12 @@ from churnscope.sources.tables import new_work_dir
 _ARCHIVE = "churnscope-code.zip"
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
+def stored(df: DataFrame, purpose: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` as Parquet under the session's checkpoint folder and read
     it back. This cuts the lineage: a lost executor costs no recomputation of
     what came before."""
     folder = new_work_dir(df.sparkSession, purpose)
-    df.write.parquet(folder)
+    df.write.option("compression", compression).parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 

@@ -38,7 +38,7 @@ def repeated_passages(docs: DataFrame, windows: Windows) -> DataFrame:
     return whole.union(single.select(*KEY, "start", F.lit(1)))
 
 
-def remove_repeated_passages(docs: DataFrame, length: int = WINDOW_WORDS) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, length: int = WINDOW_WORDS, keep_layout: bool = False) -> DataFrame:
     """Take every word out that lies in a passage of ``length`` words which
     also stands in a document with a smaller ``doc_id``.
 
@@ -47,7 +47,8 @@ def remove_repeated_passages(docs: DataFrame, length: int = WINDOW_WORDS) -> Dat
     of these names are replaced). What counts is the text before any removal.
     NULL and empty texts have no words and become empty. Documents of fewer
     than ``length`` words lose nothing. Rows with the same id do not take
-    words from each other.
+    words from each other. With ``keep_layout`` a text that loses nothing
+    stays as it is, line breaks and NULL included.
     """
     ship_code(docs.sparkSession)
     docs = keyed(docs.drop("n_words", "n_removed"))
@@ -64,7 +65,10 @@ def remove_repeated_passages(docs: DataFrame, length: int = WINDOW_WORDS) -> Dat
                 left = np.concatenate(([0], np.cumsum(keep)))[first]
                 removed.append(words[-1] - np.diff(left))
                 starts, ends = starts[keep], ends[keep]
-                kept_texts += joined_words(part.data, starts, ends, left)
+                kept = joined_words(part.data, starts, ends, left)
+                if keep_layout:
+                    kept = [new if n else texts[part.first + i].as_py() for i, (new, n) in enumerate(zip(kept, removed[-1], strict=True))]
+                kept_texts += kept
             columns = [pa.array(kept_texts, pa.string()), *(pa.array(np.concatenate([np.zeros(0, dtype=np.int64), *c])) for c in (words, removed))]
             yield pa.StructArray.from_arrays(columns, names=["text", "n_words", "n_removed"])
 
