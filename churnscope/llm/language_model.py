@@ -27,7 +27,7 @@ from churnscope.llm.text import map_batches, mix, text_slices
 from churnscope.llm.toxicity import in_fold
 from churnscope.sources.tables import read_table
 
-CHUNK_TOKENS = 4_000_000
+CHUNK_TOKENS = 1_000_000
 BUCKET_KEYS = 1_000_000
 END = np.uint64(0x5851F42D4C957F2D)
 _CONTEXTS = 40  # groups of contexts, by the power of two of their frequency

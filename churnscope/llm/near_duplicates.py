@@ -28,7 +28,10 @@ from churnscope.llm.text import Sequence, Slice, map_batches, mix, signed, text_
 from churnscope.sources.tables import read_table
 
 SHINGLE_WORDS = 5
-GROUPS = 32
+GROUPS = 256
+#: Coordinates of boxes, each the sum of several of a point's.
+COARSE = 32
+BUCKET_KEYS = 1_000_000
 #: Frequent shingles that are put last in the order. The number only affects
 #: speed: any order finds the same links.
 MAX_FREQUENT = 100_000
@@ -67,81 +70,166 @@ def frequent_shingles(docs: DataFrame, limit: int = MAX_FREQUENT) -> np.ndarray:
     return np.sort(top["shingle"].to_numpy(dtype=np.int64).view(np.uint64))
 
 
-def _first_shingles(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """For each document its ``node`` (a hash of its set), the size ``n`` of
-    the set, and its ``first`` shingles: as many as cannot all be missing from
-    a similar document."""
-    shared = docs.sparkSession.sparkContext.broadcast(frequent)
+def _node(own: np.ndarray) -> np.ndarray:
+    """A hash of a whole set of shingles, as one value."""
+    return mix(np.add.reduce(mix(own), dtype=np.uint64, keepdims=True))
+
+
+def _sets(docs: DataFrame) -> DataFrame:
+    """For each document its ``node`` (a hash of its set of shingles), the
+    size ``n`` of the set, and its ``point``: the shingles in each group (``coarse``: in fewer groups)."""
 
     def rows(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        often = shared.value
         for part in text_slices(batch.column(2)):
-            nodes, sizes, firsts = [], [], []
+            nodes, sizes, points, coarse = [], [], [], []
             for own in shingle_sets(part):
-                n = len(own)
-                sizes.append(n)
-                nodes.append(int(np.add.reduce(mix(own), dtype=np.uint64)) if n else 0)
-                wanted = n - (3 * n + 3) // 4 + 1 if n else 0
-                if len(often):
-                    last = often[np.minimum(np.searchsorted(often, own), len(often) - 1)] == own
-                    rare = own[~last][:wanted]
-                    own = np.concatenate((rare, own[last][: wanted - len(rare)]))
-                firsts.append(signed(own[:wanted]))
-            lengths = np.concatenate(([0], np.cumsum([len(x) for x in firsts]))).astype(np.int32)
-            lists = pa.ListArray.from_arrays(pa.array(lengths), pa.array(np.concatenate(firsts)))
+                counts = np.bincount((own >> np.uint64(20)).astype(np.int64) % GROUPS, minlength=GROUPS)
+                points.append(counts.astype(np.uint8 if counts.max() < 256 else np.uint32).tobytes())
+                coarse.append(counts.reshape(COARSE, -1).sum(axis=1).astype(np.int32))
+                nodes.append(_node(own))
+                sizes.append(len(own))
             ids = batch.slice(part.first, len(part))
-            columns = [ids.column(0), ids.column(1), pa.array(signed(mix(np.array(nodes, dtype=np.uint64)))), pa.array(np.array(sizes, dtype=np.int32)), lists]
-            yield pa.RecordBatch.from_arrays(columns, names=[*KEY, "node", "n", "first"])
+            columns = [ids.column(0), ids.column(1), pa.array(signed(np.concatenate(nodes))), pa.array(np.array(sizes, dtype=np.int32)), pa.array(points, pa.binary()), pa.array(coarse, pa.list_(pa.int32()))]
+            yield pa.RecordBatch.from_arrays(columns, names=[*KEY, "node", "n", "point", "coarse"])
 
-    return map_batches(docs.select(*KEY, "text"), rows, "doc long, version long, node long, n int, first array<long>")
+    return map_batches(docs.select(*KEY, "text"), rows, "doc long, version long, node long, n int, point binary, coarse array<int>")
 
 
-def _points(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``node``, ``n``, the ``point`` (shingles per group) and the
-    ``shingles`` of one document for each node."""
+def _members(docs: DataFrame, frequent: np.ndarray, buckets: int) -> DataFrame:
+    """The nodes that share one of their first shingles with another node, and
+    the ``shingle``. The first shingles of a set are as many as cannot all be
+    missing from a similar one.
 
-    def rows(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batch.column(1)):
-            sets = list(shingle_sets(part))
-            points = [np.bincount((x >> np.uint64(20)).astype(np.int64) % GROUPS, minlength=GROUPS).astype(np.int32) for x in sets]
-            values = pa.array(np.concatenate(points))
-            ids = batch.slice(part.first, len(part))
-            columns = [
-                ids.column(0), pa.array(np.array([len(x) for x in sets], dtype=np.int32)),
-                pa.ListArray.from_arrays(pa.array(np.arange(0, len(values) + 1, GROUPS, dtype=np.int32)), values), pa.array([x.tobytes() for x in sets], pa.binary()),
-            ]
-            yield pa.RecordBatch.from_arrays(columns, names=["node", "n", "point", "shingles"])
+    Within a batch of documents one node stands for all that share a shingle,
+    so however many there are, a bucket of shingles gets one from each batch.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
-    texts = docs.select(*KEY, "text").join(wanted, KEY).select("node", "text")
-    return map_batches(texts, rows, "node long, n int, point array<int>, shingles binary")
+    def pack(keys: np.ndarray, nodes: np.ndarray, known: bool, bucket: np.ndarray) -> pa.RecordBatch:
+        at = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])) if len(keys) else np.zeros(0, dtype=np.int64)
+        ends = np.append(at[1:], len(keys))
+        packed = [pa.array([x[i:j].tobytes() for i, j in zip(at, ends, strict=True)], pa.binary()) for x in (keys, nodes)]
+        return pa.RecordBatch.from_arrays([pa.array(np.full(len(at), known)), pa.array(bucket[at].astype(np.int64)), *packed], names=["known", "bucket", "keys", "nodes"])
 
+    def send(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        often, firsts, nodes = shared.value, [np.zeros(0, dtype=np.uint64)], [np.zeros(0, dtype=np.uint64)]
+        for part in text_slices(batch.column(0)):
+            for own in shingle_sets(part):
+                if n := len(own):
+                    wanted, node = n - (3 * n + 3) // 4 + 1, _node(own)
+                    if len(often):
+                        last = often[np.minimum(np.searchsorted(often, own), len(often) - 1)] == own
+                        own = np.concatenate((own[~last], own[last]))
+                    firsts.append(own[:wanted])
+                    nodes.append(np.repeat(node, wanted))
+        keys, owners = np.concatenate(firsts), np.concatenate(nodes)
+        order = np.lexsort((owners, keys))
+        keys, owners = keys[order], owners[order]
+        lead = np.append(True, keys[1:] != keys[:-1])[: len(keys)]
+        new = lead | np.append(True, owners[1:] != owners[:-1])[: len(keys)]
+        keys, owners, lead = keys[new], owners[new], lead[new]
+        met = ~lead
+        met[:-1] |= ~lead[1:]
+        yield pack(keys[met], owners[met], True, np.full(int(met.sum()), int(owners[0] >> np.uint64(2)) if len(owners) else 0))
+        keys, owners = keys[lead], owners[lead]
+        yield pack(keys, owners, False, ((keys >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32))
+
+    def meet(table: pa.Table) -> pa.Table:
+        keys, nodes = (np.frombuffer(b"".join(table[c].to_pylist()), dtype=np.uint64) for c in ("keys", "nodes"))
+        if not table["known"][0].as_py():
+            order = np.argsort(keys)
+            keys, nodes = keys[order], nodes[order]
+            same = keys[1:] == keys[:-1]
+            several = np.append(same, False) | np.append(False, same)
+            keys, nodes = keys[several], nodes[several]
+        return pa.table([pa.array(signed(keys)), pa.array(signed(nodes))], names=["shingle", "node"])
+
+    sent = map_batches(docs.select("text"), send, "known boolean, bucket long, keys binary, nodes binary")
+    return sent.groupBy("known", "bucket").applyInArrow(meet, "shingle long, node long").distinct()
+
+
+def _overlap_bound(left: pa.Array, right: pa.Array) -> np.ndarray:
+    """Sum of the smaller coordinates of each pair of points."""
+
+    def points(column: pa.Array) -> np.ndarray:
+        rows = (np.frombuffer(x.as_buffer(), dtype=np.uint8 if len(x.as_buffer()) == GROUPS else np.uint32) for x in column)
+        return np.array([r.astype(np.int64) for r in rows]).reshape(-1, GROUPS)
+
+    return np.minimum(points(left), points(right)).sum(axis=1)
+
+
+def _linked(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """Those of ``pairs`` (nodes ``a`` and ``b``) that are similar: first by
+    their sizes and points, then by their shingles."""
 
-def _may_overlap(a: str, b: str, size_a: str, size_b: str) -> Column:
-    """Whether points (or corners of boxes) ``a`` and ``b`` leave room for a
-    similarity of 0.75 between sets of at least the given sizes."""
-    overlap = sum((F.least(F.col(a)[i], F.col(b)[i]) for i in range(GROUPS)), F.lit(0))
-    return 7 * overlap >= 3 * (F.col(size_a) + F.col(size_b))
+    def bound(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for left, right in batches:
+            yield pa.array(_overlap_bound(left, right))
 
+    sides = [nodes.select(F.col("node").alias(s), F.col("n").alias(f"n_{s}"), F.col("point").alias(f"point_{s}"), *(F.col(k).alias(f"{k}_{s}") for k in KEY)) for s in "ab"]
+    near = pairs.join(sides[0], "a").join(sides[1], "b").where("4 * n_a >= 3 * n_b and 4 * n_b >= 3 * n_a")
+    near = near.where(7 * F.arrow_udf(bound, "long")("point_a", "point_b") >= 3 * (F.col("n_a") + F.col("n_b"))).drop("point_a", "point_b", "n_a", "n_b")
+    near = stored(near, "near-pairs")
+    wanted = stored(near.select("doc_a", "version_a").union(near.select("doc_b", "version_b")).toDF(*KEY).distinct(), "wanted")
 
-def _linked(pairs: DataFrame, points: DataFrame) -> DataFrame:
-    """Those of ``pairs`` (nodes ``a`` and ``b``) that are similar: first by
-    their points, then by their shingles."""
-    sides = [points.select(*(F.col(c).alias(f"{c}_{s}") for c in ("node", "n", "point"))).withColumnRenamed(f"node_{s}", s) for s in "ab"]
-    near = pairs.join(sides[0], "a").join(sides[1], "b").where(_may_overlap("point_a", "point_b", "n_a", "n_b")).select("a", "b")
-    sets = [points.select(F.col("node").alias(s), F.col("shingles").alias(f"set_{s}")) for s in "ab"]
+    def sets(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batch.column(0)):
+            own = list(shingle_sets(part))
+            columns = [pa.array(signed(np.concatenate([_node(x) for x in own]))), pa.array([x.tobytes() for x in own], pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=["node", "shingles"])
 
     def similar(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for left, right in batches:
             out = []
             for x, y in zip(left, right, strict=True):
-                a, b = (np.frombuffer(v.as_buffer(), dtype=np.uint64) for v in (x, y))
-                both = np.sort(np.concatenate((a, b)))
+                both = np.sort(np.concatenate([np.frombuffer(v.as_buffer(), dtype=np.uint64) for v in (x, y)]))
                 common = int((both[1:] == both[:-1]).sum())
                 out.append(100 * common >= 75 * (len(both) - common))
             yield pa.array(out, pa.bool_())
 
-    check = F.arrow_udf(similar, "boolean")
-    return near.join(sets[0], "a").join(sets[1], "b").where(check("set_a", "set_b")).select("a", "b")
+    found = map_batches(docs.select(*KEY, "text").join(wanted, KEY).select("text"), sets, "node long, shingles binary")
+    found = stored(found.dropDuplicates(["node"]), "shingle-sets")
+    both = near.select("a", "b")
+    for side in "ab":
+        both = both.join(found.select(F.col("node").alias(side), F.col("shingles").alias(f"set_{side}")), side)
+    return both.where(F.arrow_udf(similar, "boolean")("set_a", "set_b")).select("a", "b")
+
+
+def _may_overlap() -> Column:
+    """Whether the corners of two boxes leave room for a similarity of 0.75
+    between sets of at least their smallest sizes."""
+    overlap = sum((F.least(F.col("corner_a")[i], F.col("corner_b")[i]) for i in range(COARSE)), F.lit(0))
+    return 7 * overlap >= 3 * (F.col("least_a") + F.col("least_b"))
+
+
+def _apart(members: DataFrame, roots: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Pairs of nodes (``a``, ``b``) that share a first shingle but no root.
+
+    Nodes with one root are a box. Boxes are compared first, by their sizes
+    and by the largest coordinates of their points, and then the nodes of
+    boxes that may overlap."""
+
+    def sides(table: DataFrame, *columns: str) -> list[DataFrame]:
+        return [table.select(*(F.col(c) if c == "shingle" else F.col(c).alias(f"{c}_{s}") for c in columns)) for s in "ab"]
+
+    placed = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")).select("shingle", "node", "root")
+    placed = stored(placed, "placed")
+    split = placed.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("shingle")
+    apart = stored(placed.join(stored(split, "split"), "shingle").join(nodes.select("node", "n"), "node"), "apart")
+    left, right = sides(apart.groupBy("shingle", "root").agg(F.min("n").alias("least"), F.max("n").alias("most")), "shingle", "root", "least", "most")
+    meet = left.join(right, "shingle").where("root_a < root_b and 4 * most_a >= 3 * least_b and 4 * most_b >= 3 * least_a")
+    meet = stored(meet.select("root_a", "root_b").distinct(), "meeting-boxes")
+    corner = F.array(*(F.max(F.col("coarse")[i]) for i in range(COARSE))).alias("corner")
+    inside = apart.select("node", "root").distinct().join(nodes.select("node", "n", "coarse"), "node").groupBy("root")
+    boxes = stored(inside.agg(F.min("n").alias("least"), F.count("*").alias("size"), F.min("node").alias("only"), corner), "boxes")
+    left, right = sides(boxes, "root", "least", "size", "only", "corner")
+    near = meet.join(left, "root_a").join(right, "root_b").where(_may_overlap()).drop("corner_a", "corner_b")
+    near = stored(near, "near-boxes")
+    single = near.where("size_a = 1 and size_b = 1").select(F.col("only_a").alias("a"), F.col("only_b").alias("b"))
+    first, second = sides(apart, "shingle", "root", "node", "n")
+    within = near.where("size_a > 1 or size_b > 1").select("root_a", "root_b").join(first, "root_a").join(second, ["shingle", "root_b"])
+    within = within.where("4 * n_a >= 3 * n_b and 4 * n_b >= 3 * n_a")
+    return single.union(within.select("node_a", "node_b").distinct())
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -155,39 +243,20 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     without words have none and are linked with nothing.
     """
     ship_code(docs.sparkSession)
-    sets = stored(_first_shingles(docs, frequent_shingles(docs)), "first-shingles")
-    keys = sets.where("n > 0").select(F.explode("first").alias("shingle"), "node")
-    meeting = keys.groupBy("shingle").agg(F.min("node").alias("lead"), F.max("node").alias("other")).where("lead != other")
-    members = stored(keys.join(stored(meeting.drop("other"), "meeting"), "shingle").distinct(), "members")
-
-    texts = sets.where("n > 0").groupBy("node").agg(F.min(F.struct(*KEY)).alias("source"))
-    points = stored(_points(docs, members.select("node").distinct().join(texts, "node").select("node", "source.*")), "points")
-
-    # First each node is compared with the leading node of its shingles.
-    links = stored(_linked(members.where("node != lead").select(F.col("node").alias("a"), F.col("lead").alias("b")).distinct(), points), "links")
+    sets = stored(_sets(docs), "sets")
+    one = F.min(F.struct(*KEY, "n", "point", "coarse")).alias("one")
+    nodes = stored(sets.where("n > 0").groupBy("node").agg(one).select("node", "one.*"), "nodes")
+    keys = sets.agg(F.sum(F.col("n") / 4 + 1)).first()[0] or 0
+    members = stored(_members(docs, frequent_shingles(docs), int(keys // BUCKET_KEYS) + 1), "members")
+
+    # First each node is compared with the leading node of its shingles, then
+    # what still lies apart although it shares a shingle.
+    lead = stored(members.groupBy("shingle").agg(F.min("node").alias("lead")), "leads")
+    pairs = members.join(lead, "shingle").where("node != lead").select(F.col("node").alias("a"), F.col("lead").alias("b")).distinct()
+    links = stored(_linked(pairs, nodes, docs), "links")
     roots = stored(connected_components(links), "roots")
-
-    # Then boxes of nodes that still lie apart although they share a shingle,
-    # and within boxes that may overlap, their nodes.
-    placed = members.select("shingle", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    placed = stored(placed, "placed")
-    open_ = placed.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("shingle")
-    apart = placed.join(stored(open_, "open"), "shingle").join(points.select("node", "n"), "node")
-    apart = stored(apart, "apart")
-    spans = stored(apart.groupBy("shingle", "root").agg(F.min("n").alias("least"), F.max("n").alias("most")), "spans")
-    left, right = (spans.select("shingle", *(F.col(c).alias(f"{c}_{s}") for c in ("root", "least", "most"))) for s in "ab")
-    meet = left.join(right, "shingle").where("root_a < root_b and 4 * most_a >= 3 * least_b and 4 * most_b >= 3 * least_a")
-    meet = stored(meet.select("root_a", "root_b").distinct(), "meeting-boxes")
-    corner = F.array(*(F.max(F.col("point")[i]) for i in range(GROUPS))).alias("corner")
-    nodes = apart.select("node", "root").distinct().join(points.select("node", "n", "point"), "node")
-    boxes = stored(nodes.groupBy("root").agg(F.min("n").alias("least"), corner), "boxes")
-    left, right = (boxes.select(*(F.col(c).alias(f"{c}_{s}") for c in ("root", "least", "corner"))) for s in "ab")
-    near = meet.join(left, "root_a").join(right, "root_b").where(_may_overlap("corner_a", "corner_b", "least_a", "least_b"))
-    near = stored(near.select("root_a", "root_b"), "near-boxes")
-    first, second = (apart.select("shingle", *(F.col(c).alias(f"{c}_{s}") for c in ("root", "node", "n"))) for s in "ab")
-    pairs = near.join(first, "root_a").join(second, ["shingle", "root_b"]).where("4 * n_a >= 3 * n_b and 4 * n_b >= 3 * n_a")
-    more = _linked(pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct(), points)
-    roots = stored(connected_components(stored(links.union(more), "links")), "roots")
+    more = stored(_linked(_apart(members, roots, nodes), nodes, docs), "links")
+    roots = stored(connected_components(roots.toDF("a", "b").union(more)), "roots")
 
     grouped = sets.select(*KEY, "n", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     grouped = stored(grouped, "grouped")
