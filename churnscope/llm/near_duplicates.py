@@ -28,6 +28,8 @@ from churnscope.llm.text import Sequence, Slice, map_batches, mix, signed, text_
 from churnscope.sources.tables import read_table
 
 SHINGLE_WORDS = 5
+#: Groups of a small set. Larger sets have more, so that a group holds four
+#: shingles on average at most.
 GROUPS = 256
 #: Coordinates of boxes, each the sum of several of a point's.
 COARSE = 32
@@ -83,9 +85,10 @@ def _sets(docs: DataFrame) -> DataFrame:
         for part in text_slices(batch.column(2)):
             nodes, sizes, points, coarse = [], [], [], []
             for own in shingle_sets(part):
-                counts = np.bincount((own >> np.uint64(20)).astype(np.int64) % GROUPS, minlength=GROUPS)
-                points.append(counts.astype(np.uint8 if counts.max() < 256 else np.uint32).tobytes())
-                coarse.append(counts.reshape(COARSE, -1).sum(axis=1).astype(np.int32))
+                groups = max(GROUPS, 1 << (len(own) // 4).bit_length())
+                counts = np.bincount((own >> np.uint64(20)).astype(np.int64) % groups, minlength=groups)
+                points.append(counts.astype(np.uint8).tobytes())
+                coarse.append(counts.reshape(-1, COARSE).sum(axis=0).astype(np.int32))
                 nodes.append(_node(own))
                 sizes.append(len(own))
             ids = batch.slice(part.first, len(part))
@@ -148,14 +151,16 @@ def _members(docs: DataFrame, frequent: np.ndarray, buckets: int) -> DataFrame:
     return sent.groupBy("known", "bucket").applyInArrow(meet, "shingle long, node long").distinct()
 
 
-def _overlap_bound(left: pa.Array, right: pa.Array) -> np.ndarray:
-    """Sum of the smaller coordinates of each pair of points."""
-
-    def points(column: pa.Array) -> np.ndarray:
-        rows = (np.frombuffer(x.as_buffer(), dtype=np.uint8 if len(x.as_buffer()) == GROUPS else np.uint32) for x in column)
-        return np.array([r.astype(np.int64) for r in rows]).reshape(-1, GROUPS)
-
-    return np.minimum(points(left), points(right)).sum(axis=1)
+def _overlap_bound(left: pa.Array, right: pa.Array) -> list[int]:
+    """Sum of the smaller coordinates of each pair of points. The groups of
+    the larger point are added up to those of the smaller one."""
+    out = []
+    for pair in zip(left, right, strict=True):
+        a, b = sorted((np.frombuffer(x.as_buffer(), dtype=np.uint8) for x in pair), key=len)
+        if len(a) < len(b):
+            b = b.reshape(-1, len(a)).sum(axis=0)
+        out.append(int(np.minimum(a, b).sum()))
+    return out
 
 
 def _linked(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
@@ -164,7 +169,7 @@ def _linked(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
 
     def bound(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for left, right in batches:
-            yield pa.array(_overlap_bound(left, right))
+            yield pa.array(_overlap_bound(left, right), pa.int64())
 
     sides = [nodes.select(F.col("node").alias(s), F.col("n").alias(f"n_{s}"), F.col("point").alias(f"point_{s}"), *(F.col(k).alias(f"{k}_{s}") for k in KEY)) for s in "ab"]
     near = pairs.join(sides[0], "a").join(sides[1], "b").where("4 * n_a >= 3 * n_b and 4 * n_b >= 3 * n_a")
