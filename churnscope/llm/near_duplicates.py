@@ -34,6 +34,7 @@ GROUPS = 256
 #: Coordinates of boxes, each the sum of several of a point's.
 COARSE = 32
 BUCKET_KEYS = 1_000_000
+GROUP_KEYS = 300_000
 #: Frequent shingles that are put last in the order. The number only affects
 #: speed: any order finds the same links.
 MAX_FREQUENT = 100_000
@@ -103,8 +104,8 @@ def _members(docs: DataFrame, frequent: np.ndarray, buckets: int) -> DataFrame:
     the ``shingle``. The first shingles of a set are as many as cannot all be
     missing from a similar one.
 
-    Within a batch of documents one node stands for all that share a shingle,
-    so however many there are, a bucket of shingles gets one from each batch.
+    Within a group of documents one node stands for all that share a shingle,
+    so however many there are, a bucket of shingles gets one from each group.
     """
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
@@ -115,7 +116,7 @@ def _members(docs: DataFrame, frequent: np.ndarray, buckets: int) -> DataFrame:
         return pa.RecordBatch.from_arrays([pa.array(np.full(len(at), known)), pa.array(bucket[at].astype(np.int64)), *packed], names=["known", "bucket", "keys", "nodes"])
 
     def send(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        often, firsts, nodes = shared.value, [np.zeros(0, dtype=np.uint64)], [np.zeros(0, dtype=np.uint64)]
+        often, group, size = shared.value, [], 0
         for part in text_slices(batch.column(0)):
             for own in shingle_sets(part):
                 if n := len(own):
@@ -123,17 +124,24 @@ def _members(docs: DataFrame, frequent: np.ndarray, buckets: int) -> DataFrame:
                     if len(often):
                         last = often[np.minimum(np.searchsorted(often, own), len(often) - 1)] == own
                         own = np.concatenate((own[~last], own[last]))
-                    firsts.append(own[:wanted])
-                    nodes.append(np.repeat(node, wanted))
-        keys, owners = np.concatenate(firsts), np.concatenate(nodes)
+                    group.append((own[:wanted].copy(), np.repeat(node, wanted)))
+                    size += wanted
+            if size > GROUP_KEYS:
+                yield from sorted_out(group)
+                group, size = [], 0
+        if group:
+            yield from sorted_out(group)
+
+    def sorted_out(group: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        keys, owners = (np.concatenate(c) for c in zip(*group, strict=True))
         order = np.lexsort((owners, keys))
         keys, owners = keys[order], owners[order]
-        lead = np.append(True, keys[1:] != keys[:-1])[: len(keys)]
-        new = lead | np.append(True, owners[1:] != owners[:-1])[: len(keys)]
+        lead = np.append(True, keys[1:] != keys[:-1])
+        new = lead | np.append(True, owners[1:] != owners[:-1])
         keys, owners, lead = keys[new], owners[new], lead[new]
         met = ~lead
         met[:-1] |= ~lead[1:]
-        yield pack(keys[met], owners[met], True, np.full(int(met.sum()), int(owners[0] >> np.uint64(2)) if len(owners) else 0))
+        yield pack(keys[met], owners[met], True, np.full(int(met.sum()), int(owners[0] >> np.uint64(2))))
         keys, owners = keys[lead], owners[lead]
         yield pack(keys, owners, False, ((keys >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32))
 
