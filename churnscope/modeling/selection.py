@@ -388,10 +388,20 @@ class ModelingResult:
     scores: DataFrame
 
 
+def with_known_gender(per_user: DataFrame) -> DataFrame:
+    """A gender that is NULL or that no training user has becomes the most
+    common one of the training users, so that every user can be scored."""
+    known = train_rows(per_user).where(F.col(S.GENDER).isNotNull()).groupBy(S.GENDER).count()
+    genders = [r[S.GENDER] for r in known.orderBy(F.desc("count"), S.GENDER).collect()]  # a few values
+    if not genders:
+        return per_user.withColumn(S.GENDER, F.lit("unknown"))
+    return per_user.withColumn(S.GENDER, F.when(F.col(S.GENDER).isin(genders), F.col(S.GENDER)).otherwise(F.lit(genders[0])))
+
+
 def churn_modeling(stored: DataFrame) -> ModelingResult:
     """Compare the six model types by CV AUC on training users, tune the
     best, refit it on all training users and score the test users."""
-    per_user = one_row_per_user(stored)
+    per_user = with_known_gender(one_row_per_user(stored))
     train = train_rows(per_user)
     cache = _Cache()
     try:

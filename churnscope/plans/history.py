@@ -99,7 +99,7 @@ def _null_safe_on(left: DataFrame, right: DataFrame, cols) -> list:
 def new_drop_events(history: DataFrame, drop: DataFrame) -> DataFrame:
     """Distinct drop events whose (user, session, item) is not in the
     history; NULL user ids match each other."""
-    keys = history.select(*EVENT_IDENTITY).distinct()
+    keys = history.select(*EVENT_IDENTITY)
     d = drop.distinct()
     return d.join(keys, _null_safe_on(d, keys, EVENT_IDENTITY), "left_anti")
 

@@ -27,7 +27,6 @@ from churnscope.plans.commit_log import new_attempt, read_commits, write_commit
 from churnscope.sources.log_lines import bad_lines_of, event_key, events_of_lines
 from churnscope.sources.tables import LOG_LINES, new_work_dir, read_table
 
-FILES_PER_BATCH = 64
 _QUARANTINE_SCHEMA = "source_file string, line_no bigint, line string, reason string"
 
 
@@ -37,7 +36,7 @@ class LogDropIngest:
 
     spark: SparkSession
     root: str
-    files_per_batch: int = FILES_PER_BATCH
+    files_per_batch: int | None = None  # None: all pending files in one batch
 
     def _path(self, kind: str, attempt: str) -> str:
         return f"{self.root.rstrip('/')}/{kind}/attempt={attempt}"
@@ -72,49 +71,54 @@ class LogDropIngest:
             return self.spark.createDataFrame([], _QUARANTINE_SCHEMA)
         return self.spark.read.parquet(*[self._path("quarantine", a) for a in attempts])
 
-    def pending_files(self, lines: DataFrame) -> list[str]:
-        """Source files not yet committed, in name order (file names only)."""
+    def pending_files(self, lines: DataFrame) -> DataFrame:
+        """Source files not yet committed (names only)."""
         files = lines.select("source_file").distinct()
         commits = self.commits()
         if commits is not None:
             files = files.join(commits.select("source_file"), "source_file", "left_anti")
-        return sorted(r.source_file for r in files.collect())
+        return files
 
-    def run_batch(self, lines: DataFrame, files: list[str]) -> str:
+    def run_batch(self, lines: DataFrame, names: DataFrame) -> str:
         """Ingest one batch of files and commit it; returns the attempt id."""
         attempt = new_attempt()
-        names = self.spark.createDataFrame([(f,) for f in files], "source_file string")
-        # The batch's file list has at most files_per_batch rows.
-        batch = lines.join(F.broadcast(names), "source_file", "left_semi")
-        events = (
+        batch = lines.join(names, "source_file", "left_semi")
+        found = (
             events_of_lines(batch)
             .distinct()
             .withColumn("event_key", event_key())
             .withColumn("event_day", utc_date(F.col(S.TS)))
-            .persist(StorageLevel.MEMORY_AND_DISK)
         )
         earlier = self._committed_events(self.committed_attempts())
+        events = found
         if earlier is not None:
+            found.persist(StorageLevel.MEMORY_AND_DISK)
             # Calendar days of the batch: a short list, bounded by the span.
-            days = [r.event_day for r in events.select("event_day").distinct().collect()]
+            days = [r.event_day for r in found.select("event_day").distinct().collect()]
             touched = earlier.where(F.col("event_day").isin(days)).select("event_day", "event_key")
-            events = events.join(touched, ["event_day", "event_key"], "left_anti")
-        events.write.mode("errorifexists").partitionBy("event_day").parquet(self._path("events", attempt))
+            events = found.join(touched, ["event_day", "event_key"], "left_anti")
+        try:
+            events.write.mode("errorifexists").partitionBy("event_day").parquet(self._path("events", attempt))
+        finally:
+            if earlier is not None:
+                found.unpersist()
         bad_lines_of(batch).write.mode("errorifexists").parquet(self._path("quarantine", attempt))
         write_commit(self.spark, self.root, names, attempt)
-        events.unpersist()
         return attempt
 
     def run(self, lines: DataFrame, max_batches: int | None = None) -> bool:
         """Ingest pending files, at most ``max_batches`` batches; True when
         no file is left pending."""
-        pending = self.pending_files(lines)
         done = 0
-        while pending and (max_batches is None or done < max_batches):
-            files, pending = pending[: self.files_per_batch], pending[self.files_per_batch :]
-            self.run_batch(lines, files)
+        while not (pending := self.pending_files(lines)).isEmpty():
+            if max_batches is not None and done >= max_batches:
+                return False
+            if self.files_per_batch is not None:
+                chosen = pending.orderBy("source_file").limit(self.files_per_batch).collect()
+                pending = self.spark.createDataFrame(chosen, "source_file string")
+            self.run_batch(lines, pending)
             done += 1
-        return not pending
+        return True
 
 
 def ingest_log_drops_job(spark: SparkSession, root: str) -> DataFrame:

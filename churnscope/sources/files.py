@@ -10,6 +10,7 @@ value is trimmed.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnscope.sources.tables import LISTEN_EVENTS, new_work_dir, read_table, table_path
@@ -103,12 +104,18 @@ def _csv_options() -> dict[str, str]:
     }
 
 
+def _text_columns(schema: T.StructType) -> list[str]:
+    return [f.name for f in schema if isinstance(f.dataType, T.StringType)]
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write delimited text with a header row, keeping '' and NULL apart."""
     opts = _csv_options()
     # Every value is quoted, so an empty string is written as "" while NULL
-    # is written bare as the null token.
-    df.write.mode(mode).options(**opts).csv(path)
+    # is written bare as the null token. Text that begins with a backslash
+    # gets another one, so that it never equals the null token.
+    marked = {c: F.when(F.col(c).startswith("\\"), F.concat(F.lit("\\"), F.col(c))).otherwise(F.col(c)) for c in _text_columns(df.schema)}
+    df.withColumns(marked).write.mode(mode).options(**opts).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -116,7 +123,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     opts = _csv_options()
     opts.pop("quoteAll")
     opts["mode"] = "FAILFAST"
-    return spark.read.schema(schema).options(**opts).csv(path)
+    df = spark.read.schema(schema).options(**opts).csv(path)
+    return df.withColumns({c: F.regexp_replace(c, r"^\\", "") for c in _text_columns(schema)})
 
 
 # Jobs over the stored tables.

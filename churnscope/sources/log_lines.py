@@ -1,11 +1,10 @@
 """Parsing and validation of raw JSON log lines.
 
-Each line is parsed once into Spark's VARIANT type (``try_parse_json``),
+Each line is parsed into Spark's VARIANT type (``try_parse_json``),
 which keeps every JSON value's type: integers, decimals, doubles, strings,
 null, objects and arrays stay distinguishable, and an absent key differs
 from an explicit null. Validation and typed extraction are then native
-expressions over that value, evaluated inside whole-stage code generation;
-no Python touches the lines.
+expressions over that value; no Python touches the lines.
 
 A line is valid when it is one JSON object in which ts, sessionId,
 itemInSession and status are JSON integers; page, auth, method and level
@@ -92,9 +91,14 @@ def _verdict_of_fields(is_object: Column, fields: Column) -> Column:
     return F.struct(reason.alias("reason"), *[typed[key].alias(col) for key, col, _ in KEYS])
 
 
-def _verdict(v: Column) -> Column:
-    """struct(reason, typed event columns...) of one parsed line."""
-    is_object = v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT")
+def _verdict(parsed: Column, closed: Column) -> Column:
+    """struct(reason, typed event columns...) of one line, parsed as the only
+    element of an array. Text after the object makes a second element or an
+    array that does not parse; ``closed`` tells that it does not end the
+    array itself."""
+    v = F.try_variant_get(parsed, "$[0]", "variant")
+    alone = closed & F.try_variant_get(parsed, "$[1]", "variant").isNull()
+    is_object = F.coalesce(alone & v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
     fields = F.array(F.try_variant_get(v, "$", _FIELDS_TYPE))
     return F.transform(fields, lambda f: _verdict_of_fields(is_object, f))[0]
 
@@ -104,7 +108,13 @@ def _judged(line_col: str) -> Column:
     parsed value is bound to a lambda variable (``transform`` over a
     one-element array), so no optimizer rewrite can copy the parse into
     each place the verdict is used."""
-    return F.transform(F.array(F.try_parse_json(F.col(line_col))), _verdict)[0]
+    line = F.col(line_col)
+    # Only a line with a bracket after a brace can close the array early; it
+    # must then also parse as a member of an object.
+    member = F.try_parse_json(F.concat(F.lit('{"line":'), line, F.lit("}"))).isNotNull()
+    closed = F.when(line.rlike(r"\}\s*\]"), member).otherwise(F.lit(True))
+    parsed = F.try_parse_json(F.concat(F.lit("["), line, F.lit("]")))
+    return F.transform(F.array(parsed), lambda v: _verdict(v, closed))[0]
 
 
 def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:

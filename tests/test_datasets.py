@@ -34,7 +34,7 @@ def test_csv_round_trip_keeps_blank_null_and_odd_text(spark, scratch_dir):
         (1, "", 2, 0, "Home", "a,b", 'say "hi"', 200, "free", None, "line\nbreak", 1.0000000000000002,
          " padded ", "\t", " ", "　", "café ♪", 9007199254740993),
         (2, None, None, None, None, None, None, None, None, "", "", None, None, None, None, None, None, None),
-        (3, " ", 3, 1, "\\N?", "x", "y", 404, "paid", "空", "s", -0.5, "", "", "", "", "", -1),
+        (3, " ", 3, 1, "\\N", "\\\\N", "\\", 404, "paid", "空", "s", -0.5, "", "", "", "", "", -1),
     ]
     df = spark.createDataFrame(rows, S.EVENT_SCHEMA)
     out = os.path.join(scratch_dir, "csv")

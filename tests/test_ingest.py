@@ -13,7 +13,7 @@ from churnscope.operators.events import clean_events
 from churnscope.operators.features import feature_matrix
 from churnscope.plans import history, ingest
 from churnscope.plans.ingest import LogDropIngest
-from churnscope.sources.log_lines import invalid_lines, parse_lines, valid_events
+from churnscope.sources.log_lines import bad_lines_of, events_of_lines, invalid_lines, parse_lines, valid_events
 from tests.brute_force import classify
 from tests.compare import same_rows, spark_rows
 
@@ -62,7 +62,8 @@ def test_restart_after_a_stop_mid_write(spark, lines, scratch_dir):
     assert not job.run(lines, max_batches=2)
     # Simulate a stop during the next batch: its events are written but it
     # never commits.
-    pending = job.pending_files(lines)[:5]
+    pending = job.pending_files(lines).orderBy("source_file").limit(5).collect()
+    pending = [r.source_file for r in pending]
     parsed = parse_lines(lines.where(F.col("source_file").isin(pending)))
     valid_events(parsed).write.parquet(os.path.join(root, "events", "attempt=stopped"))
     # Restart with a different batch size, in reverse file order.
@@ -137,3 +138,15 @@ def test_later_merges_append_only_new_events(spark, sf001, lines, scratch_dir):
     hist = spark.read.parquet(os.path.join(sf001, "listen_events.parquet"))
     want = spark_rows(history.merge_history(history.merge_history(hist, first_half), drop))
     assert spark_rows(merged_twice) == want
+
+
+def test_only_a_line_that_is_exactly_one_object_is_valid(spark):
+    # The lines are made up for the test.
+    good = (
+        '{"ts": 1, "sessionId": 1, "itemInSession": 0, "page": "Home", "auth": "Logged In", '
+        '"method": "GET", "status": 200, "level": "free", "experiment": {"a": [{"b": 1}]}}'
+    )
+    tails = ["", "  ", " x", good, "," + good, "] x", "} x", ', "k": 1', ",", ",null", "]"]
+    lines = spark.createDataFrame([("f", i, good + tail) for i, tail in enumerate(tails)], "source_file string, line_no long, line string")
+    assert {r.line_no for r in bad_lines_of(lines).collect()} == set(range(2, len(tails)))
+    assert events_of_lines(lines).count() == 2

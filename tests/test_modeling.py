@@ -238,3 +238,12 @@ def test_scaling_uses_training_bounds_and_drops_unknown_genders(spark):
     assert out[test[0]].features[adverts] < 0
     assert out[test[0]].features[songs] == 0.5
     assert all(0.0 <= r.features[adverts] <= 1.0 for u, r in out.items() if split[u] == "train")
+
+
+def test_users_without_a_known_gender_get_the_most_common_one(spark):
+    rows = [(str(i), "F" if i % 3 else "M") for i in range(60)] + [("a", None), ("b", "X")]  # made-up users
+    per_user = spark.createDataFrame(rows, "user_id string, gender string")
+    train = {r.user_id for r in selection.train_rows(per_user).collect()}
+    found = {r.user_id: r.gender for r in selection.with_known_gender(per_user).collect()}
+    assert len(found) == 62 and found["a"] == "F"
+    assert found["b"] == ("X" if "b" in train else "F")
