@@ -10,9 +10,11 @@ no sequence but the last one has padding.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from churnscope.llm.bpe import MergeReplay
 from churnscope.llm.pretokens import PieceEncoder
 from churnscope.llm.store import stored
 from churnscope.llm.text import map_batches
@@ -30,17 +33,25 @@ END_ID = 1
 _DIMENSIONS, _BITS, _HASHED = 4, 12, 1 << 14
 
 
-def library_encoder(vocabulary: str) -> PieceEncoder:
-    """An encoder for a serialised tokenizer that works on pieces by itself."""
-    from tokenizers import Tokenizer
+def token_ranks(vocabulary: str) -> dict[bytes, int]:
+    """Token bytes and ids of a byte-level tokenizer's JSON file, whose ids
+    follow the order of its merges. The file spells printable bytes as
+    themselves and the others, in order, as the characters from U+0100 on.
+    Special tokens are left out: in a text they are ordinary text."""
+    content = json.loads(vocabulary)
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in set(printable)]
+    byte_of = {chr(b): b for b in printable} | {chr(0x100 + i): b for i, b in enumerate(others)}
+    special = {t["content"] for t in content.get("added_tokens", [])}
+    return {bytes(map(byte_of.__getitem__, t)): i for t, i in content["model"]["vocab"].items() if t not in special}
 
-    tokenizer = Tokenizer.from_str(vocabulary)
-    tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
 
-    def encode(pieces: list[str]) -> list[list[int]]:
-        return [e.ids for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-
-    return PieceEncoder(encode)
+@cache
+def piece_encoder(vocabulary: str) -> PieceEncoder:
+    """The encoder of a vocabulary, kept by each Python worker for its later
+    tasks."""
+    replay = MergeReplay(token_ranks(vocabulary))
+    return PieceEncoder(lambda pieces: replay.encode([p.encode() for p in pieces]))
 
 
 def hilbert_key(points: np.ndarray, bits: int = _BITS) -> np.ndarray:
@@ -116,7 +127,7 @@ def _pack(docs: DataFrame, vocabulary: str, length: int, column: str, of_ids: Ca
 
     def tokens(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         if not worker:
-            worker.extend((library_encoder(shared.value), _axes()))
+            worker.extend((piece_encoder(shared.value), _axes()))
         encoder, axes = worker
         group: list[np.ndarray] = []
         first = size = 0
