@@ -35,6 +35,8 @@ GROUPS = 256
 COARSE = 32
 BUCKET_KEYS = 1_000_000
 GROUP_KEYS = 300_000
+#: Nodes of a box that are compared at once with as many of other boxes.
+BLOCK_NODES = 1_024
 #: Frequent shingles that are put last in the order. The number only affects
 #: speed: any order finds the same links.
 MAX_FREQUENT = 100_000
@@ -215,6 +217,58 @@ def _may_overlap() -> Column:
     return 7 * overlap >= 3 * (F.col("least_a") + F.col("least_b"))
 
 
+def _across_boxes(near: DataFrame, placed: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Pairs of nodes (``a``, ``b``) from two boxes whose points may overlap
+    enough. ``near`` has the pairs of boxes and their sizes.
+
+    The larger box is the host of the smaller one's nodes, its guests. A host
+    and all its guests are compared in blocks, and only pairs that pass leave
+    a block."""
+
+    def folded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for points in batches:
+            yield pa.array([np.frombuffer(x.as_buffer(), dtype=np.uint8).reshape(-1, GROUPS).sum(axis=0, dtype=np.uint32).tobytes() for x in points], pa.binary())
+
+    first = F.struct("size_a", "root_a") > F.struct("size_b", "root_b")
+    met = stored(near.select(F.when(first, F.col("root_a")).otherwise(F.col("root_b")).alias("host"), F.when(first, F.col("root_b")).otherwise(F.col("root_a")).alias("root")), "hosts")
+    guests = met.join(placed, "root").select("host", "node", F.lit(True).alias("guest"))
+    homes = placed.join(met.select("host").distinct(), placed["root"] == F.col("host")).select("host", "node", F.lit(False).alias("guest"))
+    rows = stored(guests.union(homes), "guests")
+    blocks = [(F.floor(F.count_if(c) / BLOCK_NODES) + 1).cast("int").alias(name) for c, name in ((~F.col("guest"), "homes"), (F.col("guest"), "guests"))]
+    blocks = stored(rows.groupBy("host").agg(*blocks), "blocks")
+    buckets = rows.count() // (8 * BLOCK_NODES) + 1
+
+    def block(of_guest: bool, count: str) -> Column:
+        """The row's own block, or every block that it has to meet."""
+        own = F.array(F.pmod(F.xxhash64("node"), F.col(count)).cast("int"))
+        return F.explode(F.when(F.col("guest") == of_guest, own).otherwise(F.sequence(F.lit(0), F.col(count) - 1)))
+
+    points = nodes.select("node", "n", F.arrow_udf(folded, "binary")("point").alias("point"))
+    dealt = rows.join(blocks, "host").withColumn("i", block(False, "homes")).withColumn("j", block(True, "guests"))
+    bucket = F.when((F.col("homes") > 1) | (F.col("guests") > 1), F.xxhash64("host", "i", "j")).otherwise(F.pmod(F.xxhash64("host"), F.lit(buckets)))
+    dealt = dealt.select(bucket.alias("bucket"), "host", "i", "j", "guest", "node").join(points, "node")
+
+    def meet(table: pa.Table) -> pa.Table:
+        host, i, j, guest, node, n = (table[c].to_numpy() for c in ("host", "i", "j", "guest", "node", "n"))
+        point = np.frombuffer(b"".join(table["point"].to_pylist()), dtype=np.uint32).reshape(-1, GROUPS)
+        if point.max() < 256:
+            point = point.astype(np.uint8)
+        order, n = np.lexsort((j, i, host)), n.astype(np.int64)
+        cuts = np.flatnonzero(np.any([c[order][1:] != c[order][:-1] for c in (host, i, j)], axis=0)) + 1
+        pairs = [np.zeros((2, 0), dtype=np.int64)]
+        for group in np.split(order, cuts):
+            home = group[~guest[group]]
+            home = home[np.argsort(n[home])]
+            for one in group[guest[group]]:
+                low, high = np.searchsorted(4 * n[home], 3 * n[one]), np.searchsorted(3 * n[home], 4 * n[one], "right")
+                near = home[low:high]
+                near = near[7 * np.minimum(point[near], point[one]).sum(axis=1, dtype=np.int64) >= 3 * (n[near] + n[one])]
+                pairs.append(np.stack((node[near], np.full(len(near), node[one]))))
+        return pa.table(list(np.concatenate(pairs, axis=1)), names=["a", "b"])
+
+    return dealt.groupBy("bucket").applyInArrow(meet, "a long, b long")
+
+
 def _apart(members: DataFrame, roots: DataFrame, nodes: DataFrame) -> DataFrame:
     """Pairs of nodes (``a``, ``b``) that share a first shingle but no root.
 
@@ -239,10 +293,8 @@ def _apart(members: DataFrame, roots: DataFrame, nodes: DataFrame) -> DataFrame:
     near = meet.join(left, "root_a").join(right, "root_b").where(_may_overlap()).drop("corner_a", "corner_b")
     near = stored(near, "near-boxes")
     single = near.where("size_a = 1 and size_b = 1").select(F.col("only_a").alias("a"), F.col("only_b").alias("b"))
-    first, second = sides(apart, "shingle", "root", "node", "n")
-    within = near.where("size_a > 1 or size_b > 1").select("root_a", "root_b").join(first, "root_a").join(second, ["shingle", "root_b"])
-    within = within.where("4 * n_a >= 3 * n_b and 4 * n_b >= 3 * n_a")
-    return single.union(within.select("node_a", "node_b").distinct())
+    several = near.where("size_a > 1 or size_b > 1")
+    return single.union(_across_boxes(several, apart.select("node", "root").distinct(), nodes))
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
