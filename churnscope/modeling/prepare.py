@@ -25,9 +25,13 @@ LABEL = "label"
 FEATURE_NAMES = S.MODEL_NUMERIC_FEATURES + ["gender_index"]
 
 
-def preprocessing_pipeline(numeric: list[str] | None = None, category: str = S.GENDER) -> Pipeline:
+def preprocessing_pipeline(
+    numeric: list[str] | None = None, category: str = S.GENDER, handle_invalid: str = "skip"
+) -> Pipeline:
     """Assemble numerics, min-max scale them, index the category by
-    frequency (ties by value) and append its index."""
+    frequency (ties by value) and append its index. ``handle_invalid`` says
+    what becomes of a NULL or unseen category: "skip" drops the row, "keep"
+    gives it an index of its own."""
     numeric = numeric or S.MODEL_NUMERIC_FEATURES
     return Pipeline(
         stages=[
@@ -36,7 +40,7 @@ def preprocessing_pipeline(numeric: list[str] | None = None, category: str = S.G
             StringIndexer(
                 inputCol=category,
                 outputCol=f"{category}_index",
-                handleInvalid="skip",
+                handleInvalid=handle_invalid,
                 stringOrderType="frequencyDesc",
             ),
             VectorAssembler(inputCols=["_scaled", f"{category}_index"], outputCol=FEATURES),

@@ -70,25 +70,22 @@ def level_transitions(events: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS) ->
     item_in_session of the event at the new level, from_level, to_level.
     Events are ordered per user by ts, session, item and level.
 
-    The order is taken per (user, time bucket); the first event of a bucket
-    is compared with the last event of the user's previous bucket, which a
-    small per-bucket summary provides, so no task holds a whole user."""
+    Each (user, time bucket) is ordered by itself and keeps only its first
+    event and those whose level differs from the one before. The level of the
+    last event kept is that of the bucket's last event, so the few events
+    kept per user show every change, and no task holds a whole user."""
     order = [S.TS, S.SESSION, S.ITEM, S.LEVEL]
-    key = F.struct(*[F.col(c) for c in order])
-    rows = events.select(S.USER, *order, time_bucket(S.TS, bucket_ms).alias("_b"), key.alias("_k"))
-    w = Window.partitionBy(S.USER, "_b").orderBy("_k")
-    numbered = rows.withColumn("_prev", F.lag(F.struct(F.col(S.LEVEL).alias("v"))).over(w)).withColumn(
-        "_rn", F.row_number().over(w)
-    )
-    last = numbered.groupBy(S.USER, "_b").agg(F.max_by(F.struct(F.col(S.LEVEL).alias("v")), "_k").alias("_last"))
-    before = last.select(
-        S.USER, "_b", F.lag("_last").over(Window.partitionBy(S.USER).orderBy("_b")).alias("_before")
-    )
-    joined = numbered.join(before, [S.USER, "_b"], "left")
-    prev = F.when(F.col("_rn") == 1, F.col("_before")).otherwise(F.col("_prev"))
-    current = F.struct(F.col(S.LEVEL).alias("v"))
-    return joined.where(prev.isNotNull() & ~prev.eqNullSafe(current)).select(
-        S.USER, S.TS, S.SESSION, S.ITEM, prev["v"].alias("from_level"), F.col(S.LEVEL).alias("to_level")
+    level = F.struct(F.col(S.LEVEL).alias("v"))
+
+    def turns(rows: DataFrame, *within: str) -> DataFrame:
+        """``rows`` with the level before each, NULL at the first one."""
+        return rows.withColumn("_before", F.lag(level).over(Window.partitionBy(S.USER, *within).orderBy(*order)))
+
+    rows = events.select(S.USER, *order, time_bucket(S.TS, bucket_ms).alias("_b"))
+    before = F.col("_before")
+    kept = turns(rows, "_b").where(before.isNull() | ~before.eqNullSafe(level)).drop("_b", "_before")
+    return turns(kept).where(before.isNotNull() & ~before.eqNullSafe(level)).select(
+        S.USER, S.TS, S.SESSION, S.ITEM, F.col("_before.v").alias("from_level"), F.col(S.LEVEL).alias("to_level")
     )
 
 

@@ -263,7 +263,8 @@ FORWARD_HORIZON_MS = 28 * 86_400_000
 
 
 def forward_churn_dataset_job(spark: SparkSession, root: str) -> DataFrame:
-    """Forward churn rows with the cutoff 28 days before the last event."""
+    """Forward churn rows with the cutoff 28 days before the last event. An
+    empty history gives no rows."""
     events = clean_history(spark, root)
-    last = events.agg(F.max(S.TS)).first()[0]
-    return forward_churn_dataset(events, int(last) - FORWARD_HORIZON_MS)
+    last = events.agg(F.max(S.TS)).first()[0] or 0
+    return forward_churn_dataset(events, last - FORWARD_HORIZON_MS)

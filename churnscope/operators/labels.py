@@ -43,17 +43,23 @@ def cancellation_times(events: DataFrame, user_col: str = S.USER, ts_col: str =
 
 
 def mark_remaining_cancellations(
-    events: DataFrame, out_col: str = "remaining_cancellations", user_col: str = S.USER, ts_col: str = S.TS
+    events: DataFrame,
+    out_col: str = "remaining_cancellations",
+    user_col: str = S.USER,
+    ts_col: str = S.TS,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Add, per row, how many of its user's cancellation rows have ts at or
-    after the row's ts (rows with equal ts are peers).
+    after the row's ts (rows with equal ts are peers). When ``events`` is
+    costly to compute, ``source`` can give the same rows in a plainer form to
+    look for cancellations in.
 
     Cancellations are few per user, so their times are gathered per user
     and joined back: broadcast when the total number of gathered times is
     checked to be small, a shuffle join otherwise. The event rows themselves
     are never sorted or shuffled on the broadcast path.
     """
-    cancels = cancellation_times(events, user_col, ts_col)
+    cancels = cancellation_times(events if source is None else source, user_col, ts_col)
     joined = join_checked_broadcast(events, cancels, user_col, "left", weight=F.size("_cancel_ts") + 1)
     remaining = F.size(F.filter(F.col("_cancel_ts"), lambda t: t >= F.col(ts_col)))
     return joined.withColumn(
@@ -70,7 +76,7 @@ def user_timeline(events: DataFrame) -> DataFrame:
     level, remaining_cancellations."""
     narrow = events.select(S.USER, S.TS, S.SESSION, S.ITEM, S.PAGE, S.LEVEL)
     numbered = number_timeline(narrow, TIMELINE_ORDER)
-    marked = mark_remaining_cancellations(numbered)
+    marked = mark_remaining_cancellations(numbered, source=narrow)
     return marked.select(S.USER, "seq", S.TS, S.SESSION, S.ITEM, S.PAGE, S.LEVEL, "remaining_cancellations")
 
 

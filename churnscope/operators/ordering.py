@@ -91,9 +91,9 @@ def number_timeline(
     b = events.withColumn("_b", time_bucket(ts_col, bucket_ms))
     w = Window.partitionBy(user_col, "_b").orderBy(*order_cols)
     local = b.withColumn("_rn", F.row_number().over(w))
-    # Bucket sizes from the numbered rows themselves: same partitioning, so
-    # the one exchange of the rows serves both the numbering and the sizes.
-    sizes = local.groupBy(user_col, "_b").agg(F.max("_rn").alias("_size"))
+    # Bucket sizes come from the unnumbered rows, whose counts combine before
+    # their shuffle, so the rows themselves are shuffled and sorted once.
+    sizes = b.groupBy(user_col, "_b").agg(F.count(F.lit(1)).alias("_size"))
     before = F.sum("_size").over(
         Window.partitionBy(user_col).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     )

@@ -123,6 +123,7 @@ def ingest_log_lines(lines: DataFrame, paths: StreamPaths) -> tuple[DataFrame, D
 
 
 USER_BUCKETS = 64
+SESSION_PARTS = 8
 
 
 def _user_bucket(col: str = S.USER):
@@ -141,12 +142,14 @@ class FeatureRefresher:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         clean = clean_events(batch).withColumn("_bucket", _user_bucket())
-        # One shuffle of the micro-batch by bucket: one file per bucket per
-        # batch instead of one per bucket per task.
-        clean.repartition("_bucket").write.mode("overwrite").partitionBy("_bucket").parquet(
-            f"{self.history}/batch_id={batch_id}"
-        )
-        users = clean.select(S.USER, "_bucket").distinct()
+        # One shuffle of the micro-batch by bucket and part of the sessions:
+        # a few files per bucket and batch, and several tasks for a busy user.
+        part = F.pmod(F.xxhash64(S.SESSION), F.lit(SESSION_PARTS))
+        folder = f"{self.history}/batch_id={batch_id}"
+        clean.repartition("_bucket", part).write.mode("overwrite").partitionBy("_bucket").parquet(folder)
+        # The source is read once; what follows reads the stored batch.
+        schema = T.StructType([*S.EVENT_SCHEMA.fields, T.StructField("_bucket", T.IntegerType())])
+        users = self.spark.read.schema(schema).parquet(folder).select(S.USER, "_bucket").distinct()
         buckets = sorted(r._bucket for r in users.select("_bucket").distinct().collect())
         if not buckets:
             return
@@ -158,12 +161,17 @@ class FeatureRefresher:
 
 
 def user_features(events: DataFrame, paths: StreamPaths) -> DataFrame:
-    """The per-user feature table after everything streamed so far."""
-    refresher = FeatureRefresher(events.sparkSession, paths)
+    """The per-user feature table after everything streamed so far; empty
+    while no event of a known user has arrived."""
+    spark = events.sparkSession
+    refresher = FeatureRefresher(spark, paths)
     run_to_end(
         events.writeStream.option("checkpointLocation", paths.checkpoint("features")).foreachBatch(refresher)
     )
-    return refresher.features.read().select(*S.FEATURE_MATRIX_COLUMNS)
+    stored = refresher.features.read()
+    if stored is None:
+        stored = feature_matrix(spark.createDataFrame([], S.EVENT_SCHEMA))
+    return stored.select(*S.FEATURE_MATRIX_COLUMNS)
 
 
 # Jobs over the stored tables: the table is streamed from its file.

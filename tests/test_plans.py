@@ -10,7 +10,7 @@ import re
 
 import pytest
 
-from churnscope.operators import events, explore, features, labels, profile, split
+from churnscope.operators import engagement, events, explore, features, labels, profile, split
 from churnscope.plans import ingest
 
 PYTHON_NODES = r"BatchEvalPython|ArrowEvalPython|MapInPandas|FlatMapGroupsInPandas|PythonUDF|MapInArrow"
@@ -64,6 +64,18 @@ def test_remaining_cancellations_does_not_shuffle_events(spark, sf001):
     assert "BroadcastHashJoin" in text
 
 
+def test_level_transitions_sort_events_once_without_a_join(spark, sf001):
+    text = plan_text(engagement.level_transitions_job(spark, sf001))
+    assert count(r"FileScan parquet", text) == 1
+    assert count(r"Join|Aggregate", text) == 0
+    assert count(r"Exchange hashpartitioning", text) == 2  # all events, then the few kept ones
+
+
+def test_timeline_numbers_events_in_one_sort(spark, sf001):
+    text = plan_text(labels.user_timeline_job(spark, sf001))
+    assert count(r"row_number\(\)", text) == 1
+
+
 def test_feature_matrix_joins_only_per_user_results(spark, sf001):
     text = plan_text(features.feature_matrix_from(spark, sf001))
     joins = re.findall(r"(BroadcastHashJoin|SortMergeJoin|ShuffledHashJoin) \[([^\]]*)\]", text)
