@@ -107,6 +107,30 @@ def test_near_duplicates_are_linked_exactly(spark):
     assert len(kept) == len({(smallest[g], i if not s else None) for i, s, g in zip(ids, sets, group, strict=True)})
 
 
+@pytest.mark.parametrize("block", [3, 1000])
+def test_boxes_are_compared_completely_in_blocks_of_any_size(spark, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK_NODES", block)
+    rng = np.random.default_rng(5)
+    base, points, root = rng.integers(0, 3, 512), {}, {}
+    for node in range(40):
+        point = np.maximum(base + rng.integers(-1, 2, 512) * (rng.random(512) < 0.1 * (node % 8)), 0)
+        points[node] = point if node % 3 else point.reshape(2, 256).sum(axis=0)
+        root[node] = 0 if node < 20 else 20 if node < 30 else node
+    size = {r: list(root.values()).count(r) for r in root.values()}
+    boxes = [(a, b, size[a], size[b]) for a in size for b in size if a < b and max(size[a], size[b]) > 1]
+    n = {node: int(p.sum()) for node, p in points.items()}
+    folded = {node: p.reshape(-1, 256).sum(axis=0) for node, p in points.items()}
+    want = {
+        (a, b) for a in n for b in n if a < b and (root[a], root[b]) in {x[:2] for x in boxes}
+        and 7 * np.minimum(folded[a], folded[b]).sum() >= 3 * (n[a] + n[b]) and 4 * min(n[a], n[b]) >= 3 * max(n[a], n[b])
+    }
+    nodes = spark.createDataFrame([(i, n[i], bytearray(p.astype(np.uint8).tobytes())) for i, p in points.items()], "node long, n int, point binary")
+    near = spark.createDataFrame(boxes, "root_a long, root_b long, size_a long, size_b long")
+    found = near_duplicates._across_boxes(near, spark.createDataFrame(list(root.items()), "node long, root long"), nodes).collect()
+    assert want and len(found) == len(want)
+    assert {(min(r), max(r)) for r in found} == want
+
+
 def test_encoding_equals_the_library_and_decodes_back(spark, docs):
     import tiktoken
 
