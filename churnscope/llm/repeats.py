@@ -99,8 +99,8 @@ def shared_paths(docs: DataFrame, windows: Windows) -> tuple[DataFrame, DataFram
 
 
 def source_windows(docs: DataFrame, distinct: DataFrame, windows: Windows) -> DataFrame:
-    """The windows of the sources of forking paths: ``window`` (its hash) and
-    the document and ``start`` of each."""
+    """The windows of the sources of forking paths: ``window`` (its hash), the
+    document and ``start`` of each, and where its path starts (``path_start``)."""
     wanted = distinct.where("forks").select("source.*").groupBy(*KEY).agg(F.collect_set(F.struct("start", "n")).alias("runs"))
 
     def rows(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -116,11 +116,12 @@ def source_windows(docs: DataFrame, distinct: DataFrame, windows: Windows) -> Da
             at, owner = spread(first[owner] + start, n), np.repeat(owner, n)
             ids = batch.slice(part.first, len(part))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(signed(hashes[at])), ids.column(0).take(pa.array(owner)), ids.column(1).take(pa.array(owner)), pa.array((at - first[owner]).astype(np.int32))],
-                names=["window", *KEY, "start"],
+                [pa.array(signed(hashes[at])), ids.column(0).take(pa.array(owner)), ids.column(1).take(pa.array(owner)),
+                 pa.array((at - first[owner]).astype(np.int32)), pa.array(np.repeat(start, n).astype(np.int32))],
+                names=["window", *KEY, "start", "path_start"],
             )
 
-    return map_batches(docs.select(*KEY, "text").join(wanted, KEY), rows, "window long, doc long, version long, start int")
+    return map_batches(docs.select(*KEY, "text").join(wanted, KEY), rows, "window long, doc long, version long, start int, path_start int")
 
 
 def with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:

@@ -35,7 +35,13 @@ def repeated_passages(docs: DataFrame, windows: Windows) -> DataFrame:
     parts = stored(source_windows(docs, distinct, windows), "windows")
     first = parts.groupBy("window").agg(F.min("doc").alias("source_doc"), F.max("doc").alias("last_doc")).where("source_doc < last_doc")
     single = parts.join(stored(first.drop("last_doc"), "first-windows"), "window").where("doc > source_doc")
-    return whole.union(single.select(*KEY, "start", F.lit(1)))
+    single = stored(single.select(*KEY, "start", "path_start"), "later-windows")
+    # Further copies of a path under its source's own id lose the same windows.
+    again = shared.join(distinct.where("forks and copies > 1").select("anchor", "path", "source"), ["anchor", "path"])
+    again = again.where("doc = source.doc and (version != source.version or start != source.start)")
+    again = again.select("doc", F.col("source.version").alias("version"), F.col("source.start").alias("path_start"), F.struct("version", "start").alias("copy"))
+    copied = single.join(again, [*KEY, "path_start"]).select("doc", "copy.version", F.col("copy.start") + F.col("start") - F.col("path_start"))
+    return whole.union(single.select(*KEY, "start").union(copied).select("*", F.lit(1)))
 
 
 def remove_repeated_passages(docs: DataFrame, length: int = WINDOW_WORDS, keep_layout: bool = False) -> DataFrame:

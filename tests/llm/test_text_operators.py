@@ -42,7 +42,21 @@ def docs(spark):
     return spark.createDataFrame(passages(1), SCHEMA).repartition(3)
 
 
-def test_words_of_earlier_documents_go(spark, docs):
+def repeating_passages() -> list[tuple]:
+    """Documents that hold a passage of an earlier one several times, between
+    the same words each time, in one text and in two texts with the same id."""
+    random.seed(8)
+    rows = []
+    for i in range(0, 60, 3):
+        before, passage, after, other = (" ".join(f"r{random.randrange(10**6)}" for _ in range(n)) for n in (30, 20 + i // 3, 30, 30))
+        block = f"{before} {passage} {after}"
+        rows += [(i, f"{other} {passage} {other}"), (i + 1, f"{block} {block} x {block}"), (i + 1, f"y {block}")]
+    return [(i, t, "a", 1, "b") for i, t in rows]
+
+
+@pytest.mark.parametrize("rows", [passages(1), repeating_passages()], ids=["random", "repeating"])
+def test_words_of_earlier_documents_go(spark, rows):
+    docs = spark.createDataFrame(rows, SCHEMA).repartition(3)
     first, length = {}, 20
     rows = [(r.doc_id if r.doc_id is not None else -1, WORD.findall(r.text or "")) for r in docs.collect()]
     for doc_id, own in sorted(rows, key=lambda r: r[0]):
