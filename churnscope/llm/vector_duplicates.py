@@ -6,7 +6,7 @@ neighbour is likely to be a neighbour as well, and each keeps the closest it
 has met. This goes on while new links turn up, or while an audit of a few
 vectors against all others finds links missing. Where lists are saturated,
 with every place taken by a link, they are enlarged to all members of the
-group of linked vectors.
+group of linked vectors, after groups with links between them are joined.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnscope.llm.components import connected_components
@@ -27,7 +27,7 @@ from churnscope.sources.tables import read_table
 NEIGHBOURS = 6
 ORDERS = 8
 BLOCK_ROWS = 1_024
-AUDITED = 128
+AUDITED, AUDITS = 512, 8
 _LINKS = {"a": pa.int64(), "b": pa.int64(), "cosine": pa.float64()}
 _LINKS_SCHEMA = "a long, b long, cosine double"
 
@@ -82,21 +82,94 @@ def _introduced(graph: DataFrame, vectors: DataFrame) -> DataFrame:
     return map_batches(of.select("near"), meet, _LINKS_SCHEMA)
 
 
-def _audit(vectors: DataFrame, graph: DataFrame, threshold: float) -> float:
-    """Share of audited nodes with a link that have one in the graph. The
-    nodes are a fixed number; each is compared with all others."""
-    sample = vectors.orderBy(F.xxhash64("node", F.lit(1))).limit(AUDITED).select("node", "label", "vector").toArrow()
-    ids, labels, x = sample["node"].to_numpy(), sample["label"].to_numpy(), matrix(sample["vector"])
+def _groups(nodes: DataFrame, graph: DataFrame, threshold: float) -> DataFrame:
+    """``node`` and ``root`` of all linked nodes.
+
+    A list may lack links once all its places are taken by closer ones. If that
+    is so at both ends of a link, each end is in a group of more than
+    NEIGHBOURS nodes; so such groups are compared with each other.
+    """
+    roots = stored(connected_components(graph.where(F.col("cosine") >= threshold).select("a", "b")), "roots")
+    bridges = stored(_bridges(nodes, roots, threshold), "bridges")
+    if bridges.isEmpty():
+        return roots
+    joined = connected_components(bridges).select(F.col("node").alias("root"), F.col("root").alias("low"))
+    return stored(roots.join(joined, "root", "left").select("node", F.coalesce("low", "root").alias("root")), "roots")
 
-    def linked(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        hit = (matrix(batch.column(2)) @ x.T >= threshold) & (batch.column(1).to_numpy()[:, None] == labels)
-        hit &= batch.column(0).to_numpy()[:, None] != ids
-        yield pa.RecordBatch.from_arrays([pa.array(ids[hit.any(axis=0)])], names=["a"])
 
-    true = map_batches(vectors.select("node", "label", "vector"), linked, "a long").distinct()
-    known = graph.where(F.col("cosine") >= threshold).select("a").distinct().withColumn("known", F.lit(1))
-    found, every = true.join(known, "a", "left").agg(F.count("known"), F.count("*")).first()
-    return found / every if every else 1.0
+def _bridges(nodes: DataFrame, roots: DataFrame, threshold: float) -> DataFrame:
+    """The pairs (``a``, ``b``) of roots whose groups have a link between them,
+    of all groups of more than NEIGHBOURS nodes.
+
+    A node can only have a link into a group if its angle to the group's root
+    is at most that of a link and that of the group's outermost node together.
+    Only nodes that are so near to each other's groups are compared.
+    """
+    large = roots.groupBy("root").count().where(F.col("count") > NEIGHBOURS).select("root")
+    members = stored(nodes.join(roots.join(large, "root"), "node").select("node", "root", "label", "vector"), "large-groups")
+    centres = members.where("node = root").select("root", F.col("vector").alias("centre"))
+
+    def inner(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        cosine = np.einsum("ij,ij->i", matrix(batch.column(1)), matrix(batch.column(2)))
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(cosine)], names=["root", "cosine"])
+
+    widths = map_batches(members.join(centres, "root").select("root", "vector", "centre"), inner, "root long, cosine double")
+    widths = widths.groupBy("root").agg(F.min("cosine").alias("width"))
+    centres = stored(members.where("node = root").join(widths, "root").select("root", "label", "vector", "width"), "centres")
+    blocks, shards = members.count() // BLOCK_ROWS + 1, centres.count() // BLOCK_ROWS + 1
+
+    def key(column: str, n: int) -> Column:
+        return F.pmod(F.xxhash64(column), F.lit(n)).cast("int")
+
+    def every(n: Column) -> Column:
+        return F.explode(F.sequence(F.lit(0), n - 1))
+
+    def near(block: pa.Table, shard: pa.Table) -> pa.Table:
+        node, root, other, width = block["node"].to_numpy(), block["root"].to_numpy(), shard["root"].to_numpy(), shard["width"].to_numpy()
+        reach = np.arccos(np.clip(width, -1, 1)) + np.arccos(threshold) + 1e-6
+        hit = matrix(block["vector"]) @ matrix(shard["vector"]).T >= np.cos(np.minimum(reach, np.pi)) if len(node) and len(other) else np.zeros((len(node), len(other)), dtype=bool)
+        hit &= (block["label"].to_numpy()[:, None] == shard["label"].to_numpy()) & (root[:, None] != other)
+        i, j = np.nonzero(hit)
+        return table_of(dict.fromkeys(("node", "root", "other"), pa.int64()), [node[i], root[i], other[j]])
+
+    rows = members.select("*", key("node", blocks).alias("block"), every(F.lit(shards)).alias("shard")).groupBy("block", "shard")
+    found = rows.cogroup(centres.select("*", key("root", shards).alias("shard"), every(F.lit(blocks)).alias("block")).groupBy("block", "shard"))
+    found = stored(found.applyInArrow(near, "node long, root long, other long"), "near-groups")
+    found = found.select("node", F.least("root", "other").alias("a"), F.greatest("root", "other").alias("b"), (F.col("root") > F.col("other")).alias("second"))
+    sizes = found.groupBy("a", "b").agg(*((F.floor(F.count_if(side) / BLOCK_ROWS) + 1).cast("int").alias(n) for n, side in (("n_a", ~F.col("second")), ("n_b", F.col("second")))))
+    placed = found.join(sizes, ["a", "b"]).join(members.select("node", "vector"), "node").withColumn("hash", F.xxhash64("node"))
+    placed = placed.withColumn("own", F.when(F.col("second"), F.pmod("hash", "n_b")).otherwise(F.pmod("hash", "n_a")).cast("int"))
+    placed = placed.select("a", "b", "second", "vector", "own", every(F.when(F.col("second"), F.col("n_a")).otherwise(F.col("n_b"))).alias("other"))
+    placed = placed.select("a", "b", "second", "vector", F.when(F.col("second"), F.col("other")).otherwise(F.col("own")).alias("i"), F.when(F.col("second"), F.col("own")).otherwise(F.col("other")).alias("j"))
+
+    def linked(table: pa.Table) -> pa.Table:
+        x, second = matrix(table["vector"]), table["second"].to_numpy()
+        return table.select(["a", "b"]).slice(0, int((x[~second] @ x[second].T >= threshold).any()))
+
+    return placed.groupBy("a", "b", "i", "j").applyInArrow(linked, "a long, b long").distinct()
+
+
+def _audit(nodes: DataFrame, roots: DataFrame, threshold: float) -> float:
+    """Compares a fixed number of nodes with all others. Returns the share of
+    their links that lie inside a group, or the share of linked nodes whose
+    group has all their links, whichever is smaller. Where no node has a link,
+    others are taken, up to AUDITS times."""
+    placed = nodes.join(roots, "node", "left").select("node", "label", "vector", F.coalesce("root", "node").alias("root"))
+    for seed in range(1, AUDITS + 1):
+        sample = placed.orderBy(F.xxhash64("node", F.lit(seed))).limit(AUDITED).toArrow()
+        ids, labels, x, own = sample["node"].to_numpy(), sample["label"].to_numpy(), matrix(sample["vector"]), sample["root"].to_numpy()
+
+        def linked(batch: pa.RecordBatch, ids=ids, labels=labels, x=x, own=own) -> Iterator[pa.RecordBatch]:
+            node, label, root = (batch.column(i).to_numpy()[:, None] for i in (0, 1, 3))
+            hit = (matrix(batch.column(2)) @ x.T >= threshold) & (label == labels) & (node != ids)
+            some = hit.any(axis=0)
+            yield from table_of(dict.fromkeys(("a", "n", "found"), pa.int64()), [ids[some], hit.sum(axis=0)[some], (hit & (root == own)).sum(axis=0)[some]]).to_batches()
+
+        each = map_batches(placed, linked, "a long, n long, found long").groupBy("a").agg(F.sum("n").alias("n"), F.sum("found").alias("found"))
+        links, whole = each.agg(F.sum("found") / F.sum("n"), F.avg((F.col("found") == F.col("n")).cast("int"))).first()
+        if links is not None:
+            return min(links, whole)
+    return 1.0
 
 
 def _count_links(vectors: DataFrame, roots: DataFrame, threshold: float) -> DataFrame:
@@ -149,15 +222,16 @@ def vector_duplicates(table: DataFrame, threshold: float = 0.98, recall: float =
     known, rounds = -1, 0
     while True:
         links = graph.where(F.col("cosine") >= threshold).count()
-        if links <= known and (_audit(nodes, graph, threshold) >= recall or rounds >= 2 * ORDERS):
-            break
+        if links <= known:
+            roots = _groups(nodes, graph, threshold)
+            if rounds >= 2 * ORDERS or _audit(nodes, roots, threshold) >= recall:
+                break
         known, rounds = max(links, known), rounds + 1
         more = _introduced(graph, nodes)
         if rounds > 1:
             more = more.union(_starting_links(nodes, size, rounds))
         graph = stored(_closest(graph.union(more)), "graph")
 
-    roots = stored(connected_components(graph.where(F.col("cosine") >= threshold).select("a", "b")), "roots")
     counts = stored(_count_links(nodes, roots, threshold), "counts")
     placed = nodes.join(roots, "node", "left").join(counts, "node", "left")
     placed = placed.select("label", "vector", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("root", "node").alias("component_id"))

@@ -67,6 +67,20 @@ def test_vector_duplicates_equal_all_comparisons(spark, rows):
     assert vector_duplicates.vector_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_large_groups_with_links_between_them_are_one(spark):
+    random = np.random.default_rng(4)
+    x = []
+    for cosine in (0.985, 0.985, 0.97):  # the last two groups stay apart
+        a, b = np.linalg.qr(random.standard_normal((16, 2)))[0].T
+        for centre in (a, cosine * a + np.sqrt(1 - cosine**2) * b):
+            x.append(centre + 0.002 * random.standard_normal((20, 16)))
+    x = np.concatenate(x)
+    found = vector_duplicates.vector_duplicates(spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(x)], SCHEMA)).collect()
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    links = (x @ x.T >= 0.98).sum(axis=1) - 1
+    assert sorted((r.vec_id, r.n_links, r.component_id) for r in found) == [(i, links[i], i - i % (40 if i < 80 else 20)) for i in range(120)]
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(7, 7)]
     found = {r.node: r.root for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
