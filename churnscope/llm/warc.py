@@ -27,7 +27,7 @@ from churnscope.sources.tables import new_work_dir, read_table
 
 OPENING = b"WARC/1.1\r\n"
 _HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
-_RECORD_ID = re.compile(rb"<urn:page:(-?\d*):([A-Z2-7]*)>")
+_RECORD_ID = re.compile(rb"<urn:page:(-?\d*):([A-Z2-7]*)(?:-\d+)?>")
 _RECORDS = (
     "page_id long, record_id string, record_type string, refers_to long, payload_digest string, "
     "segment long, total_length long, whole boolean, block binary"
@@ -80,11 +80,12 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def _records(page_id: int | None, payload: bytes, first: int | None, segment_bytes: int) -> Iterator[bytes]:
-    own, digest = b"" if page_id is None else b"%d" % page_id, payload_digest(payload).encode()
+def _records(page_id: int | None, payload: bytes, first: int | None, number: int | None, segment_bytes: int) -> Iterator[bytes]:
+    digest = payload_digest(payload).encode()
+    own = b"urn:page:%s:%s%s" % (b"" if page_id is None else b"%d" % page_id, digest, b"" if number is None else b"-%d" % number)
 
     def record(kind: bytes, block: bytes, *more: bytes, suffix: bytes = b"") -> bytes:
-        head = [b"WARC-Type: " + kind, b"WARC-Record-ID: <urn:page:%s:%s%s>" % (own, digest, suffix), *more]
+        head = [b"WARC-Type: " + kind, b"WARC-Record-ID: <%s%s>" % (own, suffix), *more]
         return OPENING + b"\r\n".join([*head, b"Content-Length: %d" % len(block), b"\r\n"]) + block
 
     state = b"WARC-Payload-Digest: sha1:" + digest
@@ -96,7 +97,7 @@ def _records(page_id: int | None, payload: bytes, first: int | None, segment_byt
     if len(block) <= segment_bytes:
         yield record(b"response", block, state)
         return
-    origin = b"WARC-Segment-Origin-ID: <urn:page:%s:%s>" % (own, digest)
+    origin = b"WARC-Segment-Origin-ID: <%s>" % own
     starts = range(0, len(block), segment_bytes)
     for number, start in enumerate(starts, start=1):
         more = [b"WARC-Segment-Number: %d" % number]
@@ -115,19 +116,26 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, se
 
     The payload is the html in UTF-8, empty for NULL. Of pages with equal
     payloads of at least ``min_revisit_bytes`` the one with the smallest id is
-    a response and the others revisit it.
+    a response and the others revisit it. Record ids hold a number that tells
+    repeated rows apart; only a response that others may revisit has none,
+    unless its own row is repeated.
     """
     pages = pages.select(F.col("page_id").cast("long"), F.coalesce("html", F.lit("")).alias("html")).withColumn("sha", F.sha1("html"))
     long_enough = pages.where(F.octet_length("html") >= min_revisit_bytes)
-    repeated = long_enough.groupBy("sha").agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    rows = long_enough.groupBy("sha", "page_id").agg(F.count("*").alias("n"))
+    first = F.min(F.when(F.col("page_id").isNotNull(), F.struct("page_id", "n")))
+    repeated = rows.groupBy("sha").agg(first.alias("first"), F.sum("n").alias("n")).where("n > 1")
+    repeated = repeated.select("sha", F.col("first.page_id").alias("first"), (F.col("first.n") == 1).alias("single"))
     # Stored, so that the join below shuffles both sides by itself and Spark
     # can split a payload that very many pages share.
     linked = pages.join(stored(repeated, "warc-repeated"), "sha", "left")
+    referred = F.coalesce((F.col("first") == F.col("page_id")) & F.col("single"), F.lit(False))
+    linked = linked.withColumn("number", F.when(~referred, F.monotonically_increasing_id()))
 
     def records(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         out, size = [], 0
-        for page_id, html, first in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            out += _records(page_id, html.encode(), None if first == page_id else first, segment_bytes)
+        for page_id, html, first, number in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            out += _records(page_id, html.encode(), None if first == page_id else first, number, segment_bytes)
             size += len(html)
             if size > 1 << 23:
                 yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], names=["value"])
@@ -135,7 +143,7 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, se
         if out:
             yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], names=["value"])
 
-    written = map_batches(linked.select("page_id", "html", "first"), records, "value binary")
+    written = map_batches(linked.select("page_id", "html", "first", "number"), records, "value binary")
     written.select(F.col("value").cast("string")).write.option("lineSep", "\r\n\r\n").text(folder)
 
 

@@ -107,6 +107,16 @@ def test_pages_come_back_from_archives(spark, tmp_path):
     assert {r.page_id for r in missing if not r.complete} == {6, 7}
 
 
+def test_repeated_rows_of_a_long_page_come_back_one_by_one(spark, tmp_path):
+    rows = [(6, "long page " * 300)] * 3 + [(8, "long page " * 300), (9, "other page " * 300), (9, "other page " * 300), (None, "third " * 300), (None, "third " * 300)]
+    folder = str(tmp_path / "archives")
+    warc.write_archives(spark.createDataFrame(rows, "page_id long, html string"), folder, segment_bytes=700)
+    found = warc.reassemble(warc.read_records(spark, folder)).collect()
+    assert all(r.complete for r in found)
+    got = sorted((r.page_id or 0, r.payload_bytes, r.refers_to or 0) for r in found)
+    assert got == sorted((i or 0, len(html), 6 if i == 8 else 0) for i, html in rows)
+
+
 def test_broken_chunked_bodies_are_refused():
     assert warc.unchunked(warc.chunked(b"x" * 40_000)) == b"x" * 40_000
     assert warc.unchunked(b"3;name=value\r\nabc\r\n0\r\nTrailer: 1\r\n\r\n") == b"abc"
