@@ -10,6 +10,7 @@ finds each code within the radius, and those are ranked by true distance.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnscope.llm.store import ship_code, stored
-from churnscope.llm.vectors import matrix, table_of, usable_vectors
+from churnscope.llm.vectors import by_length, matrix, table_of, usable_vectors
 from churnscope.sources.tables import read_table
 
 SAMPLE = 4096
@@ -100,13 +101,22 @@ def nearest_neighbours(table: DataFrame, queries: Column, k: int = 10) -> DataFr
     ``table`` has ``vec_id`` and ``embedding``; ``queries`` selects rows of it.
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` (the
     distance); ties go to the smaller id, and with fewer than ``k`` others all
-    are returned. See ``usable_vectors`` for rows that take no part. Codes are
-    learned from at most ``SAMPLE`` vectors, but every vector is indexed.
-    Vectors are indexed in shards, and each shard answers blocks of queries.
+    are returned. See ``usable_vectors`` for rows that take no part. Vectors of
+    different lengths are not compared with each other.
     """
-    spark = table.sparkSession
-    ship_code(spark)
+    ship_code(table.sparkSession)
     vectors = stored(usable_vectors(table), "vectors")
+    return reduce(DataFrame.union, [_nearest(part, queries, k) for part in by_length(vectors, "embedding")])
+
+
+def _nearest(vectors: DataFrame, queries: Column, k: int) -> DataFrame:
+    """``nearest_neighbours`` among usable vectors of one length.
+
+    Codes are learned from at most ``SAMPLE`` vectors, but every vector is
+    indexed. Vectors are indexed in shards, and each shard answers blocks of
+    queries.
+    """
+    spark = vectors.sparkSession
     sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).toArrow()
     if not sample.num_rows:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")

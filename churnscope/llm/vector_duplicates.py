@@ -12,6 +12,7 @@ group of linked vectors, after groups with links between them are joined.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from churnscope.llm.components import connected_components
 from churnscope.llm.store import ship_code, stored
 from churnscope.llm.text import map_batches
-from churnscope.llm.vectors import matrix, table_of, usable_vectors
+from churnscope.llm.vectors import by_length, matrix, table_of, usable_vectors
 from churnscope.sources.tables import read_table
 
 NEIGHBOURS = 6
@@ -199,22 +200,9 @@ def _count_links(vectors: DataFrame, roots: DataFrame, threshold: float) -> Data
     return pairs.groupBy("bucket").applyInArrow(count, "node long, n long").groupBy("node").agg(F.sum("n").alias("n"))
 
 
-def vector_duplicates(table: DataFrame, threshold: float = 0.98, recall: float = 0.95) -> DataFrame:
-    """Groups of near-duplicate vectors.
-
-    ``table`` has ``vec_id``, ``embedding`` and ``label``. Two vectors are
-    linked when their labels are equal and not NULL and their cosine is at
-    least ``threshold``. Returns for every row ``vec_id``, ``n_links`` (other
-    vectors linked directly), ``component_id`` (the smallest id reachable by
-    links) and ``kept`` (whether that is the row's own id). Vectors that take
-    no part (see ``usable_vectors``) are linked with nothing.
-    """
-    ship_code(table.sparkSession)
-    usable = usable_vectors(table.where("label is not null"), "label").withColumn("label", F.col("label").cast("long"))
-    norm = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, v: total + v * v))
-    usable = stored(usable.select("vec_id", "label", F.transform("embedding", lambda v: v / norm).alias("vector")), "vectors")
-    # Equal vectors are one node.
-    nodes = stored(usable.groupBy("label", "vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")), "nodes")
+def _placed(nodes: DataFrame, threshold: float, recall: float) -> DataFrame:
+    """``n_links`` and ``component_id`` of each of ``nodes``, which are equally
+    long vectors."""
     first = nodes.select(F.size("vector").alias("size")).first()
     size = first["size"] if first else 1
 
@@ -234,7 +222,27 @@ def vector_duplicates(table: DataFrame, threshold: float = 0.98, recall: float =
 
     counts = stored(_count_links(nodes, roots, threshold), "counts")
     placed = nodes.join(roots, "node", "left").join(counts, "node", "left")
-    placed = placed.select("label", "vector", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("root", "node").alias("component_id"))
+    return placed.select("label", "vector", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("root", "node").alias("component_id"))
+
+
+def vector_duplicates(table: DataFrame, threshold: float = 0.98, recall: float = 0.95) -> DataFrame:
+    """Groups of near-duplicate vectors.
+
+    ``table`` has ``vec_id``, ``embedding`` and ``label``. Two vectors are
+    linked when their lengths are equal, their labels are equal and not NULL,
+    and their cosine is at least ``threshold``. Returns for every row
+    ``vec_id``, ``n_links`` (other vectors linked directly), ``component_id``
+    (the smallest id reachable by links) and ``kept`` (whether that is the
+    row's own id). Vectors that take no part (see ``usable_vectors``) are
+    linked with nothing.
+    """
+    ship_code(table.sparkSession)
+    usable = usable_vectors(table.where("label is not null"), "label").withColumn("label", F.col("label").cast("long"))
+    norm = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, v: total + v * v))
+    usable = stored(usable.select("vec_id", "label", F.transform("embedding", lambda v: v / norm).alias("vector")), "vectors")
+    # Equal vectors are one node.
+    nodes = stored(usable.groupBy("label", "vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")), "nodes")
+    placed = reduce(DataFrame.union, [_placed(part, threshold, recall) for part in by_length(nodes, "vector")])
     found = usable.join(stored(placed, "placed"), ["label", "vector"]).select("vec_id", "n_links", "component_id")
     every = table.select(F.col("vec_id").cast("long")).join(found, "vec_id", "left")
     component = F.coalesce("component_id", "vec_id")

@@ -81,6 +81,16 @@ def test_large_groups_with_links_between_them_are_one(spark):
     assert sorted((r.vec_id, r.n_links, r.component_id) for r in found) == [(i, links[i], i - i % (40 if i < 80 else 20)) for i in range(120)]
 
 
+def test_vectors_of_each_length_are_compared_among_themselves(spark):
+    rows = [(i, [1.0, float(i), 0.0], 0) for i in range(6)] + [(10, [1.0, 2.0], 0), (11, [1.0, 2.0], 0), (12, [2.0, -1.0], 0)]
+    table = spark.createDataFrame(rows, SCHEMA)
+    found = neighbours.nearest_neighbours(table, F.col("vec_id") == 10).collect()
+    assert sorted((r.rank, r.vec_id) for r in found) == [(1, 11), (2, 12)]
+    found = {r.vec_id: (r.n_links, r.component_id) for r in vector_duplicates.vector_duplicates(table).collect()}
+    assert (found[10], found[11], found[12]) == ((1, 10), (1, 10), (0, 12))
+    assert found[4] == (2, 2)
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(7, 7)]
     found = {r.node: r.root for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
