@@ -113,7 +113,7 @@ def _members(docs: DataFrame, frequent: np.ndarray, buckets: int) -> DataFrame:
 
     def pack(keys: np.ndarray, nodes: np.ndarray, known: bool, bucket: np.ndarray) -> pa.RecordBatch:
         at = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])) if len(keys) else np.zeros(0, dtype=np.int64)
-        ends = np.append(at[1:], len(keys))
+        ends = np.append(at, len(keys))[1:]
         packed = [pa.array([x[i:j].tobytes() for i, j in zip(at, ends, strict=True)], pa.binary()) for x in (keys, nodes)]
         return pa.RecordBatch.from_arrays([pa.array(np.full(len(at), known)), pa.array(bucket[at].astype(np.int64)), *packed], names=["known", "bucket", "keys", "nodes"])
 
