@@ -8,6 +8,7 @@ encodes those it has not met yet, and lays the ids out in text order.
 
 from __future__ import annotations
 
+import hashlib
 import sys
 import unicodedata
 from collections.abc import Callable, Iterator
@@ -23,6 +24,9 @@ _LETTER, _NUMBER, _OTHER, _SPACE = 0, 1, 2, 3
 _WHITE = [*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 _KNOWN_PIECES = 400_000
 _SLICE_CHARS = 1 << 20
+#: Longer pieces are told apart by a cryptographic hash: polynomial hashes
+#: modulo 2**64 are equal for some long, regular sequences.
+_HASHED_CHARS = 256
 
 
 @cache
@@ -143,6 +147,8 @@ class PieceEncoder:
         starts = piece_starts(chars, np.unique(bounds[:-1][bounds[:-1] < len(chars)]))
         ends = np.append(starts[1:], len(chars))
         hashes = Sequence(chars.astype(np.uint64) + np.uint64(1)).hash(starts, ends)
+        for i in np.flatnonzero(ends - starts > _HASHED_CHARS).tolist():
+            hashes[i] = int.from_bytes(hashlib.blake2b(joined[starts[i] : ends[i]].encode(), digest_size=8).digest(), "little")
         codes, distinct = pd.factorize(hashes)
         if len(self.known) > _KNOWN_PIECES:
             self._forget()
