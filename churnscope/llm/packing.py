@@ -47,10 +47,16 @@ def token_ranks(vocabulary: str) -> dict[bytes, int]:
 
 
 @cache
+def _replay(vocabulary: str) -> MergeReplay:
+    """The merges of a vocabulary, of fixed size, kept by each Python worker
+    for its later tasks."""
+    return MergeReplay(token_ranks(vocabulary))
+
+
 def piece_encoder(vocabulary: str) -> PieceEncoder:
-    """The encoder of a vocabulary, kept by each Python worker for its later
-    tasks."""
-    replay = MergeReplay(token_ranks(vocabulary))
+    """A new encoder of a vocabulary. It remembers the pieces it has met, so
+    it should live no longer than the task it is made for."""
+    replay = _replay(vocabulary)
     return PieceEncoder(lambda pieces: replay.encode([p.encode() for p in pieces]))
 
 
@@ -120,6 +126,8 @@ def pack_documents_digest(docs: DataFrame, vocabulary: str, length: int = 2048)
 
 
 def _pack(docs: DataFrame, vocabulary: str, length: int, column: str, of_ids: Callable) -> DataFrame:
+    if max(token_ranks(vocabulary).values()) > 0xFFFF:
+        raise ValueError("ids are packed as 16-bit integers, and this vocabulary has larger ones")
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(vocabulary)
     id_type = docs.schema["doc_id"].dataType.simpleString()
