@@ -69,8 +69,10 @@ def fit_toxicity(
     ``labels`` has ``doc_id`` and ``toxic``; ``training`` selects the rows of
     ``labels`` that may be learned from. At most ``max_documents`` of them are
     used, chosen by a hash of the id: the fit is a bounded piece of work in
-    one task. Rows without an id or label are not used. Without any labelled
-    document every weight is zero, and all scores are 0.5.
+    one task. Rows without an id or label are not used. An id that is labelled
+    several times is toxic if any of its labels says so, and document rows that
+    repeat an id are learned from each time. Without any labelled document
+    every weight is zero, and all scores are 0.5.
     """
     usable = labels.where(training & F.col("doc_id").isNotNull() & F.col("toxic").isin(0, 1))
     chosen = usable.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
@@ -130,6 +132,12 @@ def score_toxicity(docs: DataFrame, weights: np.ndarray) -> DataFrame:
     return docs.select(*(F.col(f"`{c}`") for c in kept), score("text").alias("toxicity"))
 
 
+def wordless_score(weights: np.ndarray) -> float:
+    """The score of a text without words: what the model expects of any text
+    before it has read it."""
+    return float(1 / (1 + np.exp(-np.clip(weights[-1], -30, 30))))
+
+
 def in_fold(doc_id: str | Column, folds: int, fold: int) -> Column:
     """Whether a document belongs to one of several reproducible parts of the
     corpus, by the CRC-32 of its id's text."""

@@ -121,6 +121,13 @@ def test_near_duplicates_are_linked_exactly(spark):
     assert len(kept) == len({(smallest[g], i if not s else None) for i, s, g in zip(ids, sets, group, strict=True)})
 
 
+@pytest.mark.parametrize("texts", [["just one text of seven words here"], ["a b c d e f", "g h i j k l"], ["a b", "c d e f g h", None, ""]])
+def test_documents_without_a_common_shingle_stay_apart(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = near_duplicates.near_duplicate_groups(repeats.keyed(docs)).collect()
+    assert sorted((r.doc, r.component_id) for r in found) == [(i, i) for i in range(len(texts))]
+
+
 @pytest.mark.parametrize("block", [3, 1000])
 def test_boxes_are_compared_completely_in_blocks_of_any_size(spark, monkeypatch, block):
     monkeypatch.setattr(near_duplicates, "BLOCK_NODES", block)
@@ -153,6 +160,8 @@ def test_encoding_equals_the_library_and_decodes_back(spark, docs):
     library = tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
     random.seed(4)
     odd = [(i, "".join(random.choices("ab'strevl'd  \n\t 　.,!12é漢", k=i % 40))) for i in range(400)]
+    regular = "".join("ab"[i.bit_count() % 2] for i in range(2048))  # polynomial hashes take it for its mirror image
+    odd += [(998, regular), (999, regular.translate({97: 98, 98: 97}))]
     texts = spark.createDataFrame([*odd, (1000, "a" * 3000), (1001, None), (1001, "don't")], "doc_id long, text string")
     for row in texts.join(bpe.encode_documents(texts, ranks), "doc_id").where("doc_id < 1001").collect():
         assert np.frombuffer(row.ids, "<u4").tolist() == library.encode_ordinary(row.text)
