@@ -25,6 +25,7 @@ from churnscope.llm.components import connected_components
 from churnscope.llm.repeats import KEY, keyed
 from churnscope.llm.store import ship_code, stored
 from churnscope.llm.text import Sequence, Slice, map_batches, mix, signed, text_slices
+from churnscope.llm.vectors import matrix, table_of
 from churnscope.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -37,6 +38,9 @@ BUCKET_KEYS = 1_000_000
 GROUP_KEYS = 300_000
 #: Nodes of a box that are compared at once with as many of other boxes.
 BLOCK_NODES = 1_024
+#: Boxes that share a shingle and are compared at once with as many others.
+BLOCK_BOXES = 512
+COMPARED_PAIRS = 1 << 17
 #: Frequent shingles that are put last in the order. The number only affects
 #: speed: any order finds the same links.
 MAX_FREQUENT = 100_000
@@ -210,11 +214,72 @@ def _linked(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
     return both.where(F.arrow_udf(similar, "boolean")("set_a", "set_b")).select("a", "b")
 
 
-def _may_overlap() -> Column:
-    """Whether the corners of two boxes leave room for a similarity of 0.75
-    between sets of at least their smallest sizes."""
-    overlap = sum((F.least(F.col("corner_a")[i], F.col("corner_b")[i]) for i in range(COARSE)), F.lit(0))
-    return 7 * overlap >= 3 * (F.col("least_a") + F.col("least_b"))
+def _near_boxes(apart: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Pairs of boxes (``root_a``, ``root_b``, their ``size`` and ``only``
+    node) that share a shingle and whose corners leave room for a similarity
+    of 0.75 between sets of at least their smallest sizes. A box of one node
+    has that node's point as its corner, with all its coordinates.
+
+    The boxes that share a shingle are compared with each other in blocks, so
+    that only the pairs that pass leave a task. Shingles with the same boxes,
+    such as those of one common line, are looked at once."""
+    corner = F.array(*(F.max(F.col("coarse")[i]) for i in range(COARSE))).alias("corner")
+    inside = apart.select("node", "root").distinct().join(nodes.select("node", "n", "coarse"), "node").groupBy("root")
+    boxes = stored(inside.agg(F.min("n").alias("least"), F.max("n").alias("most"), F.count("*").alias("size"), F.min("node").alias("only"), corner), "boxes")
+    points = nodes.select(F.col("node").alias("only"), _folded("point").alias("point"))
+    boxes = boxes.join(points, "only").withColumn("point", F.when(F.col("size") == 1, F.col("point")))
+
+    owners = stored(apart.select("shingle", "root").distinct(), "owners")
+    same = [F.count("*").alias("k"), *(F.bit_xor(F.xxhash64("root", F.lit(seed))).alias(f"h{seed}") for seed in (1, 2))]
+    groups = owners.groupBy("shingle").agg(*same).groupBy("k", "h1", "h2").agg(F.min("shingle").alias("shingle"))
+    groups = stored(groups.select("shingle", F.ceil(F.col("k") / BLOCK_BOXES).cast("int").alias("blocks")), "groups")
+    buckets = (groups.agg(F.sum("blocks")).first()[0] or 0) // 4096 + 1
+
+    # Block x meets itself and every other block y, in the cell of both.
+    own, every = F.pmod(F.xxhash64("root"), "blocks").cast("int"), F.sequence(F.lit(0), F.col("blocks") - 1)
+    cells = F.transform(every, lambda y: F.struct(F.least(own, y).alias("i"), F.greatest(own, y).alias("j")))
+    dealt = owners.join(groups, "shingle").select("shingle", "root", "blocks", own.alias("own"), F.explode(cells).alias("cell"))
+    bucket = F.when(F.col("blocks") > 1, F.xxhash64("shingle", "cell")).otherwise(F.pmod(F.xxhash64("shingle"), F.lit(buckets)))
+    dealt = dealt.select(bucket.alias("bucket"), "shingle", "own", "cell.*", "root").join(boxes, "root")
+    schema = {f"{c}_{s}": pa.int64() for s in "ab" for c in ("root", "size", "only")}
+
+    def meet(table: pa.Table) -> pa.Table:
+        table = table.sort_by([(c, "ascending") for c in ("shingle", "i", "j", "root")])
+        shingle, i, j, own, root, size, only, least, most = (table[c].to_numpy().astype(np.int64) for c in ("shingle", "i", "j", "own", "root", "size", "only", "least", "most"))
+        corners = matrix(table["corner"]).astype(np.int32)
+        single, at = np.flatnonzero(size == 1), np.cumsum(size == 1) - 1
+        points = np.frombuffer(b"".join(table["point"].take(pa.array(single)).to_pylist()), dtype=np.uint32).reshape(-1, GROUPS)
+        first = np.flatnonzero(np.append(True, (shingle[1:] != shingle[:-1]) | (i[1:] != i[:-1]) | (j[1:] != j[:-1])))
+        sizes, found = np.diff(np.append(first, len(root))), [np.zeros((2, 0), dtype=np.int64)]
+        for k in np.unique(sizes[sizes > 1]).tolist():  # all groups of one size at once
+            left, right = np.triu_indices(k, 1)
+            starts, step = first[sizes == k], max(1, COMPARED_PAIRS // len(left))
+            for part in range(0, len(starts), step):
+                a, b = ((starts[part : part + step, None] + side).ravel() for side in (left, right))
+                fits = ((i[a] == j[a]) | (own[a] != own[b])) & (4 * most[a] >= 3 * least[b]) & (4 * most[b] >= 3 * least[a])
+                a, b = a[fits], b[fits]
+                fits = 7 * np.minimum(corners[a], corners[b]).sum(axis=1) >= 3 * (least[a] + least[b])
+                a, b = a[fits], b[fits]
+                both = np.flatnonzero((size[a] == 1) & (size[b] == 1))
+                overlap = np.concatenate([np.zeros(0, dtype=np.int64), *(np.minimum(points[at[a[x]]], points[at[b[x]]]).sum(axis=1, dtype=np.int64) for x in np.array_split(both, len(both) // COMPARED_PAIRS * 8 + 1))])
+                fits = np.ones(len(a), dtype=bool)
+                fits[both] = 7 * overlap >= 3 * (least[a[both]] + least[b[both]])
+                found.append(np.stack((a[fits], b[fits])))
+        a, b = np.concatenate(found, axis=1)
+        return table_of(schema, [c[x] for x in (a, b) for c in (root, size, only)])
+
+    columns = ", ".join(f"{c} long" for c in schema)
+    return dealt.groupBy("bucket").applyInArrow(meet, columns).distinct()
+
+
+def _folded(point: str) -> Column:
+    """The shingles in each of ``GROUPS`` groups, whatever the set's size."""
+
+    def folded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for points in batches:
+            yield pa.array([np.frombuffer(x.as_buffer(), dtype=np.uint8).reshape(-1, GROUPS).sum(axis=0, dtype=np.uint32).tobytes() for x in points], pa.binary())
+
+    return F.arrow_udf(folded, "binary")(point)
 
 
 def _across_boxes(near: DataFrame, placed: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -224,11 +289,6 @@ def _across_boxes(near: DataFrame, placed: DataFrame, nodes: DataFrame) -> DataF
     The larger box is the host of the smaller one's nodes, its guests. A host
     and all its guests are compared in blocks, and only pairs that pass leave
     a block."""
-
-    def folded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for points in batches:
-            yield pa.array([np.frombuffer(x.as_buffer(), dtype=np.uint8).reshape(-1, GROUPS).sum(axis=0, dtype=np.uint32).tobytes() for x in points], pa.binary())
-
     first = F.struct("size_a", "root_a") > F.struct("size_b", "root_b")
     met = stored(near.select(F.when(first, F.col("root_a")).otherwise(F.col("root_b")).alias("host"), F.when(first, F.col("root_b")).otherwise(F.col("root_a")).alias("root")), "hosts")
     guests = met.join(placed, "root").select("host", "node", F.lit(True).alias("guest"))
@@ -243,7 +303,7 @@ def _across_boxes(near: DataFrame, placed: DataFrame, nodes: DataFrame) -> DataF
         own = F.array(F.pmod(F.xxhash64("node"), F.col(count)).cast("int"))
         return F.explode(F.when(F.col("guest") == of_guest, own).otherwise(F.sequence(F.lit(0), F.col(count) - 1)))
 
-    points = nodes.select("node", "n", F.arrow_udf(folded, "binary")("point").alias("point"))
+    points = nodes.select("node", "n", _folded("point").alias("point"))
     dealt = rows.join(blocks, "host").withColumn("i", block(False, "homes")).withColumn("j", block(True, "guests"))
     bucket = F.when((F.col("homes") > 1) | (F.col("guests") > 1), F.xxhash64("host", "i", "j")).otherwise(F.pmod(F.xxhash64("host"), F.lit(buckets)))
     dealt = dealt.select(bucket.alias("bucket"), "host", "i", "j", "guest", "node").join(points, "node")
@@ -275,23 +335,11 @@ def _apart(members: DataFrame, roots: DataFrame, nodes: DataFrame) -> DataFrame:
     Nodes with one root are a box. Boxes are compared first, by their sizes
     and by the largest coordinates of their points, and then the nodes of
     boxes that may overlap."""
-
-    def sides(table: DataFrame, *columns: str) -> list[DataFrame]:
-        return [table.select(*(F.col(c) if c == "shingle" else F.col(c).alias(f"{c}_{s}") for c in columns)) for s in "ab"]
-
     placed = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")).select("shingle", "node", "root")
     placed = stored(placed, "placed")
     split = placed.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("shingle")
-    apart = stored(placed.join(stored(split, "split"), "shingle").join(nodes.select("node", "n"), "node"), "apart")
-    left, right = sides(apart.groupBy("shingle", "root").agg(F.min("n").alias("least"), F.max("n").alias("most")), "shingle", "root", "least", "most")
-    meet = left.join(right, "shingle").where("root_a < root_b and 4 * most_a >= 3 * least_b and 4 * most_b >= 3 * least_a")
-    meet = stored(meet.select("root_a", "root_b").distinct(), "meeting-boxes")
-    corner = F.array(*(F.max(F.col("coarse")[i]) for i in range(COARSE))).alias("corner")
-    inside = apart.select("node", "root").distinct().join(nodes.select("node", "n", "coarse"), "node").groupBy("root")
-    boxes = stored(inside.agg(F.min("n").alias("least"), F.count("*").alias("size"), F.min("node").alias("only"), corner), "boxes")
-    left, right = sides(boxes, "root", "least", "size", "only", "corner")
-    near = meet.join(left, "root_a").join(right, "root_b").where(_may_overlap()).drop("corner_a", "corner_b")
-    near = stored(near, "near-boxes")
+    apart = stored(placed.join(stored(split, "split"), "shingle"), "apart")
+    near = stored(_near_boxes(apart, nodes), "near-boxes")
     single = near.where("size_a = 1 and size_b = 1").select(F.col("only_a").alias("a"), F.col("only_b").alias("b"))
     several = near.where("size_a > 1 or size_b > 1")
     return single.union(_across_boxes(several, apart.select("node", "root").distinct(), nodes))
@@ -303,7 +351,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
     ``docs`` is as from ``keyed``. Returns for each of its rows ``doc``,
     ``version``, ``n_shingles`` and ``component_id``, the smallest id that can
-    be reached by links, the row's own included. Documents with fewer than
+    be reached by links, the row's own included. A NULL id is the smallest long. Documents with fewer than
     five words have their whole sequence as one shingle. NULL texts and texts
     without words have none and are linked with nothing.
     """
