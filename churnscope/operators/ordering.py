@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnscope import schema as S
+from churnscope.sources.tables import checkpoint_root
 
 # Width of a time bucket: ten minutes of one user's events.
 DEFAULT_BUCKET_MS = 600_000
@@ -103,3 +104,21 @@ def number_timeline(
         .withColumn(out_col, (F.col("_off") + F.col("_rn")).cast("bigint"))
         .drop("_b", "_rn", "_off")
     )
+
+
+def running_sums(rows: DataFrame, group: str, order: str, counts: tuple[str, ...]) -> DataFrame:
+    """``rows`` with the sum of each of ``counts`` over the rows of the same
+    ``group`` up to their own place in ``order``; rows at the same place are
+    summed together. The columns keep their names.
+
+    The rows are split into ranges of (group, order). Each range is summed by
+    itself and then raised by the totals of the ranges before it, so a group of
+    any size is spread over many tasks."""
+    checkpoint_root(rows.sparkSession)
+    ranges = rows.repartitionByRange(group, order).withColumn("_range", F.spark_partition_id()).checkpoint()
+    inside = Window.partitionBy("_range", group).orderBy(order)
+    before = Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranges.groupBy("_range", group).agg(*[F.sum(c).alias(f"_t_{c}") for c in counts])
+    totals = totals.select("_range", group, *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)).alias(f"_t_{c}") for c in counts])
+    summed = ranges.withColumns({c: F.sum(c).over(inside) for c in counts}).join(totals, ["_range", group])
+    return summed.select(*[(F.col(c) + F.col(f"_t_{c}")).alias(c) if c in counts else F.col(c) for c in rows.columns])

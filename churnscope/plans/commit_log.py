@@ -2,7 +2,7 @@
 
 A unit (a batch of source files, a table version) first writes its output
 under a fresh, uniquely named attempt folder. Only after every output is
-complete does it write one commit record: a single small JSON file, which
+complete does it write one commit record: a single small Parquet file, which
 appears whole or not at all. Readers follow commit records only, so output
 of an attempt that stopped midway is never read, and redoing the unit
 under a new attempt cannot produce duplicates.

@@ -4,14 +4,17 @@ incremental refresh of the per-user feature table.
 A versioned table is a sequence of complete snapshots. Each new version is
 written under its own folder and then committed with a record naming its
 location; readers take the newest committed version. A writer that stops
-midway leaves only an uncommitted folder, which is never read.
+midway leaves only an uncommitted folder, which is never read. Only one job may
+write to a table at a time.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from churnscope import schema as S
 from churnscope.operators.events import clean_events
@@ -83,25 +86,35 @@ class VersionedTable:
         df.write.mode("errorifexists").parquet(location)
         return self._commit([location], is_distinct)
 
-    def append_version(self, rows: DataFrame, is_distinct: bool) -> int:
-        """Commit the current version's folders plus a new folder holding
-        ``rows``; only the new rows are written."""
+    def stage(self, rows: DataFrame) -> str:
+        """Write ``rows`` to a new folder, which no version has yet."""
         location = self._new_location()
         rows.write.mode("errorifexists").parquet(location)
+        return location
+
+    def append_location(self, location: str, is_distinct: bool) -> int:
+        """Commit the current version's folders plus a staged one, so that
+        only new rows are ever written."""
         previous = self.versions()[-1][1] if self.versions() else []
         return self._commit(previous + [location], is_distinct)
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols) -> list:
-    return [left[c].eqNullSafe(right[c]) for c in cols]
+def _with_identity(events: DataFrame) -> DataFrame:
+    """``events`` with ``_id``, their identity in a form that joins treat as
+    equal when both user ids are NULL."""
+    user = F.coalesce(F.concat(F.lit("="), S.USER), F.lit(""))
+    return events.withColumn("_id", F.struct(user.alias("user"), *[F.coalesce(c, F.lit(-1)).alias(c) for c in EVENT_IDENTITY[1:]]))
 
 
 def new_drop_events(history: DataFrame, drop: DataFrame) -> DataFrame:
     """Distinct drop events whose (user, session, item) is not in the
-    history; NULL user ids match each other."""
-    keys = history.select(*EVENT_IDENTITY)
-    d = drop.distinct()
-    return d.join(keys, _null_safe_on(d, keys, EVENT_IDENTITY), "left_anti")
+    history; NULL user ids match each other.
+
+    The drop is the small side: its identities go to the history, which is
+    read where it lies, and only those found there come back."""
+    added = _with_identity(drop.distinct())
+    known = join_checked_broadcast(_with_identity(history).select("_id"), added.select("_id").distinct(), "_id", "left_semi").distinct()
+    return added.join(known, "_id", "left_anti").select(*drop.columns)
 
 
 def merge_history(history: DataFrame, drop: DataFrame) -> DataFrame:
@@ -111,24 +124,23 @@ def merge_history(history: DataFrame, drop: DataFrame) -> DataFrame:
 
 
 def upsert_drop(table: VersionedTable, drop: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Merge a drop into the newest version; write a new version only when
-    the drop adds events, so a rerun with the same drop changes nothing.
-    Returns (newest version, the added events).
+    """Merge a drop into the newest version. Returns (newest version, the
+    added events).
 
     The first merge de-duplicates the stored history once and writes it
-    whole. Every later merge appends: the new version is the previous
-    folders plus one folder of the added events, which are distinct and
-    differ from every stored row (their event identity is new). The added
-    events are persisted, so they are computed once, counted, written and
-    reused.
+    whole, also if the drop adds nothing. Every later merge appends: the new
+    version is the previous folders plus one folder of the added events, which
+    are distinct and differ from every stored row (their event identity is
+    new). If there are none, the table stays as it is, so a rerun with the same
+    drop changes nothing.
     """
     history = table.current()
-    added = new_drop_events(history, drop).persist(StorageLevel.MEMORY_AND_DISK)
-    if added.count() > 0:
-        if table.current_is_distinct():
-            table.append_version(added, is_distinct=True)
-        else:
-            table.write_version(history.distinct().unionByName(added), is_distinct=True)
+    location = table.stage(new_drop_events(history, drop))
+    added = table.spark.read.schema(drop.schema).parquet(location)
+    if not table.current_is_distinct():
+        table.write_version(history.distinct().unionByName(added), is_distinct=True)
+    elif not added.isEmpty():
+        table.append_location(location, is_distinct=True)
     return table.current(), added
 
 

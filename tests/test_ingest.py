@@ -150,3 +150,23 @@ def test_only_a_line_that_is_exactly_one_object_is_valid(spark):
     lines = spark.createDataFrame([("f", i, good + tail) for i, tail in enumerate(tails)], "source_file string, line_no long, line string")
     assert {r.line_no for r in bad_lines_of(lines).collect()} == set(range(2, len(tails)))
     assert events_of_lines(lines).count() == 2
+
+
+def test_a_drop_without_new_events_still_makes_the_history_distinct(spark, scratch_dir):
+    row = (1, None, 1, 0, "Home", *[None] * 13)  # a made-up event
+    events = spark.createDataFrame([row, row, (2, "a", *row[2:])], S.EVENT_SCHEMA)
+    events.write.parquet(os.path.join(scratch_dir, "raw"))
+    table = history.VersionedTable(spark, os.path.join(scratch_dir, "table"))
+    table.commit_location(os.path.join(scratch_dir, "raw"))
+    merged, added = history.upsert_drop(table, events)
+    assert (merged.count(), added.count()) == (2, 0)
+    merged, added = history.upsert_drop(table, events)
+    assert (merged.count(), added.count(), len(table.versions())) == (2, 0, 2)
+
+
+def test_a_small_drop_is_sent_to_the_history_and_not_the_other_way(spark, sf001, lines):
+    hist = spark.read.parquet(os.path.join(sf001, "listen_events.parquet"))
+    added = history.new_drop_events(hist, valid_events(parse_lines(lines)).limit(50))
+    plan = added._jdf.queryExecution().executedPlan().toString()
+    scan = plan[plan.rindex("BroadcastHashJoin", 0, plan.index("listen_events")) :]
+    assert "Exchange hashpartitioning(user_id" not in scan[: scan.index("listen_events")]

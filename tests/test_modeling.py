@@ -247,3 +247,34 @@ def test_users_without_a_known_gender_get_the_most_common_one(spark):
     found = {r.user_id: r.gender for r in selection.with_known_gender(per_user).collect()}
     assert len(found) == 62 and found["a"] == "F"
     assert found["b"] == ("X" if "b" in train else "F")
+
+
+def test_holdout_auc_and_comparison_have_the_values_of_plain_code(spark):
+    """The AUC of the held-out users by counting pairs, and the best of the
+    models by the AUCs that are reported."""
+    stored = _planted(spark)
+    summary = selection.holdout_summary(selection.scored_test_rows(stored, "logistic", selection.FINAL_LOGISTIC)).first()
+    train, test, _ = prepare.prepared_splits(stored)
+    (x, y), (x_test, y_test) = _matrix(train), _matrix(test)
+    fitted = _newton_logistic(x, y, reg=0.01, scale=x.std(axis=0, ddof=1))
+    score = x_test @ fitted[1:]
+    wins = [(a > b) + 0.5 * (a == b) for a in score[y_test == 1] for b in score[y_test == 0]]
+    assert (summary.n_test, summary.n_churners) == (len(y_test), int(y_test.sum()))
+    assert summary.auc == pytest.approx(np.mean(wins), abs=0.002)
+
+    rows = {r.model: r for r in selection.compare_models(stored).collect()}
+    assert set(rows) == set(MODEL_TYPES)
+    by_fold = [r.auc for r in selection.cross_validate_logistic(stored).collect()]
+    assert rows["logistic"].cv_auc == pytest.approx(np.mean(by_fold), abs=1e-9)
+    assert all(r.cv_auc > 0.9 and r.train_auc > 0.9 for r in rows.values())
+    assert [m for m, r in rows.items() if r.is_best] == [max(rows, key=lambda m: rows[m].cv_auc)]
+
+
+def test_modeling_job_scores_the_test_users_with_the_chosen_model(spark, monkeypatch):
+    monkeypatch.setattr(selection, "compare", lambda *a, **k: selection.Leaderboard([("decision_tree", 0.9, 0.9, True)]))
+    stored = _planted(spark)
+    result = selection.churn_modeling(stored)
+    assert result.best_model == "decision_tree" and result.best_params in selection._grid_points(selection.OTHER_GRIDS["decision_tree"])
+    scores = {r.user_id: r for r in result.scores.collect()}
+    assert set(scores) == {r.user_id for r in selection.test_rows(stored).collect()}
+    assert np.mean([r.prediction == r.churned for r in scores.values()]) > 0.9

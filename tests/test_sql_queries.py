@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from churnscope.operators import engagement, events, explore, features, labels, profile, split
+from churnscope.operators import drift, engagement, events, explore, features, labels, profile, retention, sessions, split, timelines
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -52,6 +52,16 @@ CASES = [
     (engagement.weekly_activity_job, engagement.WEEKLY_ACTIVITY_SQL),
     (features.forward_churn_dataset_job, features.FORWARD_CHURN_DATASET_SQL),
 ]
+TIME_CASES = [
+    (sessions.inactivity_sessions_job, sessions.INACTIVITY_SESSIONS_SQL),
+    (timelines.song_ratings_job, timelines.SONG_RATINGS_SQL),
+    (timelines.events_before_exit_job, timelines.EVENTS_BEFORE_EXIT_SQL),
+    (retention.monthly_user_movement_job, retention.MONTHLY_USER_MOVEMENT_SQL),
+    (retention.churn_survival_curve_job, retention.CHURN_SURVIVAL_CURVE_SQL),
+    (retention.activity_report_job, retention.ACTIVITY_REPORT_SQL),
+    (drift.feature_drift_job, drift.FEATURE_DRIFT_SQL),
+]
+CASES += TIME_CASES
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
@@ -59,7 +69,7 @@ def test_query_matches_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), duck(sf001), sql)
 
 
-@pytest.mark.parametrize("job,sql", CASES[:4] + CASES[23:34], ids=[c[0].__name__ for c in CASES[:4] + CASES[23:34]])
+@pytest.mark.parametrize("job,sql", CASES[:4] + CASES[23:34] + TIME_CASES, ids=[c[0].__name__ for c in CASES[:4] + CASES[23:34] + TIME_CASES])
 def test_query_matches_sql_on_odd_rows(spark, job, sql):
     """The small copy with NULLs, repeated rows and repeated keys."""
     import os
