@@ -90,7 +90,7 @@ def shared_paths(docs: DataFrame, windows: Windows) -> tuple[DataFrame, DataFram
     """The paths whose anchor occurs more than once, and for each distinct one
     of them a summary: its ``source`` (first occurrence), its number of
     ``copies`` and whether the anchor ``forks`` into different paths."""
-    found = stored(paths(docs, windows), "paths")
+    found = paths(docs, windows)  # found twice, which costs less than storing them all
     repeated = found.groupBy("anchor").agg(F.count("*").alias("copies"), (F.min("path") != F.max("path")).alias("forks")).where("copies > 1")
     shared = stored(found.join(stored(repeated.select("anchor", "forks"), "anchors"), "anchor"), "shared-paths")
     source = F.min(F.struct("doc", "start", "version", "n")).alias("source")
