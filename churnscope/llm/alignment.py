@@ -30,7 +30,7 @@ MODEL = "piece_bpe_32k.model"
 #: Pairs of tokens whose counts are sent to the executors. Rarer pairs, if
 #: there are more, get theirs by a join.
 BROADCAST_PAIRS = 2_000_000
-_SLICE_BYTES = 1 << 20
+_SLICE_BYTES = 1 << 19
 _B_BITS = np.int64(20)
 
 
