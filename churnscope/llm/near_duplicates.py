@@ -71,7 +71,7 @@ def frequent_shingles(docs: DataFrame, limit: int = MAX_FREQUENT) -> np.ndarray:
             every = np.sort(np.concatenate(list(shingle_sets(part))))
             at = np.flatnonzero(np.append(True, every[1:] != every[:-1])) if len(every) else np.zeros(0, dtype=np.int64)
             counts = np.diff(np.append(at, len(every)))
-            often = counts >= 4
+            often = counts >= 3
             yield pa.RecordBatch.from_arrays([pa.array(signed(every[at[often]])), pa.array(counts[often])], names=["shingle", "n"])
 
     counted = map_batches(docs.select("text"), rows, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))

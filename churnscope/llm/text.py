@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from churnscope.llm.store import ship_code
 
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 
 _CODES = np.random.default_rng(20_240_229).integers(1, 1 << 63, 256, dtype=np.uint64)
 _LOWER_CODES = _CODES.copy()
