@@ -9,6 +9,8 @@ codes, so equal sequences have equal hashes in every task and run.
 
 from __future__ import annotations
 
+import ctypes
+import os
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -129,12 +131,23 @@ def map_batches(df: DataFrame, rows: Callable[[pa.RecordBatch], Iterator[pa.Reco
     ship_code(df.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return_memory()
         for batch in batches:
             yield from rows(batch)
+        return_memory()
 
     return df.mapInArrow(run, schema)
 
 
+def return_memory() -> None:
+    """Give freed memory back to the system. Python workers stay for later
+    tasks of any kind, and would keep all that their largest one took."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None) if os.name == "posix" else None
+    if trim is not None:
+        trim(0)
+
+
 def signed(values: np.ndarray) -> np.ndarray:
     """64-bit hashes as Spark's signed long."""
     return values.view(np.int64)
