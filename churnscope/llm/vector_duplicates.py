@@ -3,8 +3,9 @@
 Each vector starts with the neighbours it has in a few random orders. Then
 every vector introduces its neighbours to each other, for a neighbour's
 neighbour is likely to be a neighbour as well, and each keeps the closest it
-has met. This goes on while new links turn up, or while an audit of a few
-vectors against all others finds links missing. Where lists are saturated,
+has met. This goes on while new links turn up, or while an audit finds links
+missing: it compares a few vectors with all others, and looks whether links
+from new random orders were known. Where lists are saturated,
 with every place taken by a link, they are enlarged to all members of the
 group of linked vectors, after groups with links between them are joined.
 """
@@ -29,6 +30,9 @@ NEIGHBOURS = 6
 ORDERS = 8
 BLOCK_ROWS = 1_024
 AUDITED, AUDITS = 512, 8
+#: Rounds after which a search that still misses links gives up with an error.
+#: A round finds most of what is missing, so few are needed.
+ROUNDS = 32
 _LINKS = {"a": pa.int64(), "b": pa.int64(), "cosine": pa.float64()}
 _LINKS_SCHEMA = "a long, b long, cosine double"
 
@@ -173,6 +177,21 @@ def _audit(nodes: DataFrame, roots: DataFrame, threshold: float) -> float:
     return 1.0
 
 
+def _new_links(nodes: DataFrame, size: int, seed: int, threshold: float) -> DataFrame:
+    """The links that new random orders find, each once."""
+    links = _starting_links(nodes, size, seed).where((F.col("cosine") >= threshold) & (F.col("a") != F.col("b")))
+    return links.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.max("cosine").alias("cosine"))
+
+
+def _known_share(links: DataFrame, roots: DataFrame) -> float:
+    """The share of ``links`` that lie inside a group, 1 if there are none. For
+    links found without regard to the groups, this estimates the share of all
+    links that the groups hold, however rare links are."""
+    ends = links.join(roots.toDF("a", "root_a"), "a", "left").join(roots.toDF("b", "root_b"), "b", "left")
+    share = ends.agg(F.avg(F.coalesce(F.col("root_a") == F.col("root_b"), F.lit(False)).cast("int"))).first()[0]
+    return 1.0 if share is None else share
+
+
 def _count_links(vectors: DataFrame, roots: DataFrame, threshold: float) -> DataFrame:
     """How many vectors each node is linked with, from comparing all members
     of a component with each other, block by block. Only counts leave a
@@ -212,8 +231,16 @@ def _placed(nodes: DataFrame, threshold: float, recall: float) -> DataFrame:
         links = graph.where(F.col("cosine") >= threshold).count()
         if links <= known:
             roots = _groups(nodes, graph, threshold)
-            if rounds >= 2 * ORDERS or _audit(nodes, roots, threshold) >= recall:
+            new = stored(_new_links(nodes, size, ROUNDS + 1 + rounds, threshold), "new-links")
+            share = _known_share(new, roots)
+            found = min(share, _audit(nodes, roots, threshold)) if share >= recall else share
+            if found >= recall:
+                if share < 1:
+                    roots = _groups(nodes, graph.union(new), threshold)
                 break
+            if rounds >= ROUNDS:
+                raise RuntimeError(f"after {rounds} rounds only {found:.3f} of the links between vectors are found, not {recall}")
+            graph = graph.union(new)
         known, rounds = max(links, known), rounds + 1
         more = _introduced(graph, nodes)
         if rounds > 1:
@@ -233,7 +260,8 @@ def vector_duplicates(table: DataFrame, threshold: float = 0.98, recall: float =
     and their cosine is at least ``threshold``. Returns for every row
     ``vec_id``, ``n_links`` (other vectors linked directly), ``component_id``
     (the smallest id reachable by links) and ``kept`` (whether that is the
-    row's own id). Vectors that take no part (see ``usable_vectors``) are
+    row's own id). The search goes on until an audit finds the share ``recall``
+    of all links, and ends with an error if it never does. Vectors that take no part (see ``usable_vectors``) are
     linked with nothing.
     """
     ship_code(table.sparkSession)

@@ -81,6 +81,28 @@ def test_large_groups_with_links_between_them_are_one(spark):
     assert sorted((r.vec_id, r.n_links, r.component_id) for r in found) == [(i, links[i], i - i % (40 if i < 80 else 20)) for i in range(120)]
 
 
+def test_rare_links_are_found(spark):
+    random = np.random.default_rng(5)
+    x = random.standard_normal((8_000, 24))
+    x[1:60:2] = x[0:60:2] + 0.02 * random.standard_normal((30, 24))
+    found = vector_duplicates.vector_duplicates(spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(x)], SCHEMA))
+    linked = {r.vec_id: r.component_id for r in found.where("n_links > 0").collect()}
+    assert len(linked) >= 0.95 * 60 and linked.items() <= {i: i - i % 2 for i in range(60)}.items()
+
+
+def test_the_share_of_known_links(spark):
+    roots = spark.createDataFrame([(1, 1), (2, 1), (3, 3), (4, 3)], "node long, root long")
+    links = spark.createDataFrame([(1, 2, 1.0), (3, 4, 1.0), (2, 3, 1.0), (1, 9, 1.0)], "a long, b long, cosine double")
+    assert vector_duplicates._known_share(links, roots) == 0.5
+    assert vector_duplicates._known_share(links.where("false"), roots) == 1
+
+
+def test_a_search_that_misses_links_ends_with_an_error(spark, rows, monkeypatch):
+    monkeypatch.setattr(vector_duplicates, "ROUNDS", 1)
+    with pytest.raises(RuntimeError, match="of the links"):
+        vector_duplicates.vector_duplicates(spark.createDataFrame(rows[:60], SCHEMA), recall=1.01)
+
+
 def test_vectors_of_each_length_are_compared_among_themselves(spark):
     rows = [(i, [1.0, float(i), 0.0], 0) for i in range(6)] + [(10, [1.0, 2.0], 0), (11, [1.0, 2.0], 0), (12, [2.0, -1.0], 0)]
     table = spark.createDataFrame(rows, SCHEMA)
