@@ -25,12 +25,13 @@ from churnscope.sources.tables import new_work_dir
 log = logging.getLogger(__name__)
 
 
-def store_model(train: DataFrame, path: str) -> None:
+def store_model(train: DataFrame, path: str, numeric: list[str] | None = None) -> None:
     """Fit the model on rows of the feature matrix and store it at ``path``,
-    which must not exist. Users without a gender, or with one that no training
+    which must not exist. ``numeric`` names the numeric inputs, by default those
+    of the matrix. Users without a gender, or with one that no training
     user has, count as a gender of their own."""
     classifier = LogisticRegression(featuresCol=FEATURES, labelCol=LABEL, **FINAL_LOGISTIC)
-    stages = [*preprocessing_pipeline(handle_invalid="keep").getStages(), classifier]
+    stages = [*preprocessing_pipeline(numeric, handle_invalid="keep").getStages(), classifier]
     Pipeline(stages=stages).fit(with_label(train)).save(path)
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from churnscope.operators import drift, engagement, events, explore, features, labels, profile, retention, sessions, split, timelines
+from churnscope.operators import drift, engagement, events, explore, features, labels, profile, retention, sessions, similarity, split, timelines
 from churnscope.streaming import silence
 from tests.compare import assert_same, duck
 
@@ -61,6 +61,7 @@ TIME_CASES = [
     (retention.churn_survival_curve_job, retention.CHURN_SURVIVAL_CURVE_SQL),
     (retention.activity_report_job, retention.ACTIVITY_REPORT_SQL),
     (drift.feature_drift_job, drift.FEATURE_DRIFT_SQL),
+    (similarity.similar_artists_job, similarity.SIMILAR_ARTISTS_SQL),
     (silence.stream_silent_users_job, silence.SILENT_USERS_SQL),
 ]
 CASES += TIME_CASES
