@@ -36,3 +36,18 @@ def join_checked_broadcast(
         n = small.agg(F.coalesce(F.sum(weight), F.lit(0))).first()[0]
     side = F.broadcast(small) if n <= max_rows else small
     return big.join(side, on, how)
+
+
+def distinct_rows(rows: DataFrame) -> DataFrame:
+    """``rows.distinct()`` for a wide table in which few rows repeat.
+
+    Only a 64-bit digest of each row is grouped. Rows whose digest no other row
+    has are kept where they lie; the others are compared in full. So neither the
+    shuffle nor the memory of a task holds the whole rows."""
+    digested = rows.withColumn("_digest", F.xxhash64(*rows.columns))
+    shared = digested.groupBy("_digest").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_digest")
+    checkpoint_root(rows.sparkSession)
+    shared = shared.checkpoint()
+    single = join_checked_broadcast(digested, shared, "_digest", "left_anti")
+    repeated = join_checked_broadcast(digested, shared, "_digest", "left_semi")
+    return single.select(*rows.columns).unionByName(repeated.select(*rows.columns).distinct())

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from churnscope import schema as S
 from churnscope.operators.events import clean_events
 from churnscope.operators.features import feature_matrix
-from churnscope.operators.joins import join_checked_broadcast
+from churnscope.operators.joins import distinct_rows, join_checked_broadcast
 from churnscope.plans.commit_log import new_attempt, read_commits, write_commit
 from churnscope.sources.log_lines import events_of_lines
 from churnscope.sources.tables import LISTEN_EVENTS, LOG_LINES, new_work_dir, read_table, table_path
@@ -120,7 +120,7 @@ def new_drop_events(history: DataFrame, drop: DataFrame) -> DataFrame:
 def merge_history(history: DataFrame, drop: DataFrame) -> DataFrame:
     """The distinct history rows plus the drop events it does not already
     hold; the history wins on a shared (user, session, item)."""
-    return history.distinct().unionByName(new_drop_events(history, drop))
+    return distinct_rows(history).unionByName(new_drop_events(history, drop))
 
 
 def upsert_drop(table: VersionedTable, drop: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -138,7 +138,7 @@ def upsert_drop(table: VersionedTable, drop: DataFrame) -> tuple[DataFrame, Data
     location = table.stage(new_drop_events(history, drop))
     added = table.spark.read.schema(drop.schema).parquet(location)
     if not table.current_is_distinct():
-        table.write_version(history.distinct().unionByName(added), is_distinct=True)
+        table.write_version(distinct_rows(history).unionByName(added), is_distinct=True)
     elif not added.isEmpty():
         table.append_location(location, is_distinct=True)
     return table.current(), added

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from churnscope import schema as S
 from churnscope.operators.events import clean_events
 from churnscope.operators.features import feature_matrix
+from churnscope.operators.joins import distinct_rows
 from churnscope.plans import history, ingest
 from churnscope.plans.ingest import LogDropIngest
 from churnscope.sources.log_lines import bad_lines_of, events_of_lines, invalid_lines, parse_lines, valid_events
@@ -170,3 +171,12 @@ def test_a_small_drop_is_sent_to_the_history_and_not_the_other_way(spark, sf001,
     plan = added._jdf.queryExecution().executedPlan().toString()
     scan = plan[plan.rindex("BroadcastHashJoin", 0, plan.index("listen_events")) :]
     assert "Exchange hashpartitioning(user_id" not in scan[: scan.index("listen_events")]
+
+
+def test_distinct_history_does_not_shuffle_whole_rows(spark):
+    rows = spark.createDataFrame([(1, "a", -0.0), (1, "a", 0.0), (1, None, None), (1, None, None), (2, "a", None)], "ts long, user_id string, length double")
+    found = distinct_rows(rows)
+    assert sorted(map(tuple, found.collect()), key=repr) == sorted(map(tuple, rows.distinct().collect()), key=repr)
+    # Rows that come once take the first branch, which has no shuffle.
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftAnti" in plan and "Aggregate" not in plan[: plan.index("LeftAnti")]
