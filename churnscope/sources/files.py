@@ -17,6 +17,10 @@ from churnscope.sources.tables import LISTEN_EVENTS, new_work_dir, read_table, t
 
 NULL_TOKEN = "\\N"
 
+#: Values may hold line breaks, so a delimited file is read by one task from
+#: start to end. This bounds its size, however much one task writes.
+ROWS_PER_CSV_FILE = 200_000
+
 
 def scan(
     spark: SparkSession,
@@ -115,7 +119,7 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     # is written bare as the null token. Text that begins with a backslash
     # gets another one, so that it never equals the null token.
     marked = {c: F.when(F.col(c).startswith("\\"), F.concat(F.lit("\\"), F.col(c))).otherwise(F.col(c)) for c in _text_columns(df.schema)}
-    df.withColumns(marked).write.mode(mode).options(**opts).csv(path)
+    df.withColumns(marked).write.mode(mode).options(**opts).option("maxRecordsPerFile", ROWS_PER_CSV_FILE).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -79,3 +79,11 @@ def test_parquet_jobs_return_the_history(spark, sf001):
     original = spark_rows(spark.read.parquet(os.path.join(sf001, "listen_events.parquet")))
     assert spark_rows(files.scan_parquet_job(spark, sf001)) == original
     assert spark_rows(files.sink_parquet_job(spark, sf001)) == original
+
+
+def test_csv_files_stay_small_however_much_one_task_writes(spark, scratch_dir):
+    rows = spark.range(0, 450_000, 1, 1)
+    path = os.path.join(scratch_dir, "csv")
+    write_csv(rows, path)
+    assert len([f for f in os.listdir(path) if f.endswith(".csv")]) == 3
+    assert read_csv(spark, path, rows.schema).agg({"id": "sum"}).first()[0] == sum(range(450_000))
