@@ -25,7 +25,10 @@ from churnscope import schema as S
 from churnscope.functions.time import utc_date
 from churnscope.plans.commit_log import new_attempt, read_commits, write_commit
 from churnscope.sources.log_lines import bad_lines_of, event_key, events_of_lines
-from churnscope.sources.tables import LOG_LINES, new_work_dir, read_table
+from churnscope.sources.tables import LOG_LINES, checkpoint_root, new_work_dir, read_table
+
+#: Batches into which a drop of many files is cut.
+MOST_BATCHES = 8
 
 _QUARANTINE_SCHEMA = "source_file string, line_no bigint, line string, reason string"
 
@@ -114,8 +117,8 @@ class LogDropIngest:
             if max_batches is not None and done >= max_batches:
                 return False
             if self.files_per_batch is not None:
-                chosen = pending.orderBy("source_file").limit(self.files_per_batch).collect()
-                pending = self.spark.createDataFrame(chosen, "source_file string")
+                checkpoint_root(self.spark)
+                pending = pending.orderBy("source_file").limit(self.files_per_batch).checkpoint()
             self.run_batch(lines, pending)
             done += 1
         return True
@@ -133,11 +136,21 @@ def quarantine_bad_lines_job(spark: SparkSession, root: str) -> DataFrame:
     return bad_lines_of(read_table(spark, root, LOG_LINES))
 
 
+def files_of_batch(lines: DataFrame, least: int, most_batches: int = MOST_BATCHES) -> int:
+    """Files to take at once so that ``lines`` needs at most ``most_batches``
+    batches, and at least ``least``. Every batch looks through all lines and
+    earlier events, so their number must not grow with the drop."""
+    n_files = lines.select("source_file").distinct().count()
+    return max(least, -(-n_files // most_batches))
+
+
 def restart_ingest_job(spark: SparkSession, root: str, files_per_batch: int = 8) -> DataFrame:
     """Ingest in runs of one batch each, every run a fresh restart from the
-    stored commit log, until no file is pending; returns the events table."""
+    stored commit log, until no file is pending; returns the events table. A
+    batch holds ``files_per_batch`` files, or more if the drop has many."""
     work = new_work_dir(spark, "log-ingest-restart")
     lines = read_table(spark, root, LOG_LINES)
-    while not LogDropIngest(spark, work, files_per_batch).run(lines, max_batches=1):
+    n_files = files_of_batch(lines, files_per_batch)
+    while not LogDropIngest(spark, work, n_files).run(lines, max_batches=1):
         pass
-    return LogDropIngest(spark, work, files_per_batch).events()
+    return LogDropIngest(spark, work, n_files).events()

@@ -173,6 +173,21 @@ def test_a_small_drop_is_sent_to_the_history_and_not_the_other_way(spark, sf001,
     assert "Exchange hashpartitioning(user_id" not in scan[: scan.index("listen_events")]
 
 
+def test_the_number_of_batches_does_not_grow_with_the_files(spark, scratch_dir):
+    # The lines are made up for the test.
+    event = (
+        '{"ts": 1, "sessionId": 1, "itemInSession": %d, "page": "Home", "auth": "Logged In", "method": "GET", "status": 200, "level": "free"}'
+    )
+    lines = spark.createDataFrame([(f"f{i}", i, event % i) for i in range(90)], "source_file string, line_no long, line string")
+    lines.coalesce(1).write.parquet(os.path.join(scratch_dir, "log_lines.parquet"))
+    commits = []
+    run_batch = LogDropIngest.run_batch
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(LogDropIngest, "run_batch", lambda job, *batch: commits.append(run_batch(job, *batch)))
+        assert ingest.restart_ingest_job(spark, scratch_dir, files_per_batch=2).count() == 90
+    assert len(commits) == 8
+
+
 def test_distinct_history_does_not_shuffle_whole_rows(spark):
     rows = spark.createDataFrame([(1, "a", -0.0), (1, "a", 0.0), (1, None, None), (1, None, None), (2, "a", None)], "ts long, user_id string, length double")
     found = distinct_rows(rows)
