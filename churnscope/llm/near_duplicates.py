@@ -41,6 +41,10 @@ BLOCK_NODES = 1_024
 #: Boxes that share a shingle and are compared at once with as many others.
 BLOCK_BOXES = 512
 COMPARED_PAIRS = 1 << 17
+#: Rows that a task holds at once while it compares boxes.
+BUCKET_ROWS = 4_096
+#: Coordinates of pairs that are held at once.
+COMPARED_COORDINATES = 1 << 20
 #: Frequent shingles that are put last in the order. The number only affects
 #: speed: any order finds the same links.
 MAX_FREQUENT = 100_000
@@ -177,6 +181,17 @@ def _overlap_bound(left: pa.Array, right: pa.Array) -> list[int]:
     return out
 
 
+def _overlaps(points: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Sum of the smaller coordinates of the points (rows of ``points``) at
+    ``left`` and ``right``, for some pairs at a time. All pairs of a block at
+    once would take hundreds of megabytes."""
+    out, step = np.empty(len(left), dtype=np.int64), max(1, COMPARED_COORDINATES // points.shape[1])
+    for k in range(0, len(left), step):
+        part = slice(k, k + step)
+        out[part] = np.minimum(points[left[part]], points[right[part]]).sum(axis=1, dtype=np.int64)
+    return out
+
+
 def _linked(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
     """Those of ``pairs`` (nodes ``a`` and ``b``) that are similar: first by
     their sizes and points, then by their shingles."""
@@ -232,8 +247,8 @@ def _near_boxes(apart: DataFrame, nodes: DataFrame) -> DataFrame:
     owners = stored(apart.select("shingle", "root").distinct(), "owners")
     same = [F.count("*").alias("k"), *(F.bit_xor(F.xxhash64("root", F.lit(seed))).alias(f"h{seed}") for seed in (1, 2))]
     groups = owners.groupBy("shingle").agg(*same).groupBy("k", "h1", "h2").agg(F.min("shingle").alias("shingle"))
-    groups = stored(groups.select("shingle", F.ceil(F.col("k") / BLOCK_BOXES).cast("int").alias("blocks")), "groups")
-    buckets = (groups.agg(F.sum("blocks")).first()[0] or 0) // 4096 + 1
+    groups = stored(groups.select("shingle", "k", F.ceil(F.col("k") / BLOCK_BOXES).cast("int").alias("blocks")), "groups")
+    buckets = (groups.where("blocks = 1").agg(F.sum("k")).first()[0] or 0) // BUCKET_ROWS + 1
 
     # Block x meets itself and every other block y, in the cell of both.
     own, every = F.pmod(F.xxhash64("root"), "blocks").cast("int"), F.sequence(F.lit(0), F.col("blocks") - 1)
@@ -258,10 +273,10 @@ def _near_boxes(apart: DataFrame, nodes: DataFrame) -> DataFrame:
                 a, b = ((starts[part : part + step, None] + side).ravel() for side in (left, right))
                 fits = ((i[a] == j[a]) | (own[a] != own[b])) & (4 * most[a] >= 3 * least[b]) & (4 * most[b] >= 3 * least[a])
                 a, b = a[fits], b[fits]
-                fits = 7 * np.minimum(corners[a], corners[b]).sum(axis=1) >= 3 * (least[a] + least[b])
+                fits = 7 * _overlaps(corners, a, b) >= 3 * (least[a] + least[b])
                 a, b = a[fits], b[fits]
                 both = np.flatnonzero((size[a] == 1) & (size[b] == 1))
-                overlap = np.concatenate([np.zeros(0, dtype=np.int64), *(np.minimum(points[at[a[x]]], points[at[b[x]]]).sum(axis=1, dtype=np.int64) for x in np.array_split(both, len(both) // COMPARED_PAIRS * 8 + 1))])
+                overlap = _overlaps(points, at[a[both]], at[b[both]])
                 fits = np.ones(len(a), dtype=bool)
                 fits[both] = 7 * overlap >= 3 * (least[a[both]] + least[b[both]])
                 found.append(np.stack((a[fits], b[fits])))

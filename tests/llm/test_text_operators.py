@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -128,6 +129,18 @@ def test_documents_without_a_common_shingle_stay_apart(spark, texts):
     assert sorted((r.doc, r.component_id) for r in found) == [(i, i) for i in range(len(texts))]
 
 
+def test_all_pairs_of_a_block_are_compared_in_little_memory():
+    points = np.random.default_rng(5).integers(0, 9, (near_duplicates.BLOCK_BOXES, near_duplicates.GROUPS), dtype=np.uint32)
+    left, right = np.triu_indices(len(points), 1)
+    tracemalloc.start()
+    found = near_duplicates._overlaps(points, left, right)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 32 << 20
+    some = range(0, len(left), 997)
+    assert [found[k] for k in some] == [np.minimum(points[left[k]], points[right[k]]).sum() for k in some]
+
+
 @pytest.mark.parametrize("block", [3, 1000])
 def test_boxes_are_compared_completely_in_blocks_of_any_size(spark, monkeypatch, block):
     monkeypatch.setattr(near_duplicates, "BLOCK_NODES", block)
