@@ -1,21 +1,18 @@
 """Per-user behaviour features and the churn feature matrix.
 
-The matrix is built without joining one statistic at a time. Three grouped
-passes feed each other:
-
-1. (user, session, artist): page counts per distinct artist value. Every
-   group is one distinct artist of the session, NULL included, so the
-   number of groups per session is the distinct-artist count the matrix
-   needs, without a separate distinct aggregation.
-2. (user, session): page counts per session and distinct artists.
-3. user: averages over the sessions that contain each page, exact
-   half-up rounding, lifetime counts, the label and the gender.
-
-Level changes need event order; they come from the bucketed ordered pass in
-``ordering``, which also carries each user's greatest gender, and join the
-per-user rows on the user key. Each pass combines
-map-side before its shuffle, so the hot account is reduced inside the tasks
-that read it.
+The matrix is built without joining one statistic at a time. It takes three
+grouped passes:
+
+1. (user, session): page counts per session, then per user the averages over
+   the sessions that contain each page, exact half-up rounding, lifetime counts
+   and the label.
+2. (user, session, artist): distinct artists per session, NULL included. These
+   are nearly as many groups as events, so they carry no counts along.
+3. (user, day, level): level changes, from ``ordering``, which also carries each
+   user's greatest gender.
+
+Each pass combines map-side before its shuffle, so the hot account is reduced
+inside the tasks that read it. The per-user results join on the user key.
 """
 
 from __future__ import annotations
@@ -25,8 +22,9 @@ from pyspark.sql import functions as F
 
 from churnscope import schema as S
 from churnscope.functions.numeric import round_quotient_half_up
+from churnscope.functions.time import MS_PER_DAY
 from churnscope.operators.events import CLEAN_FILTER_SQL, cancel_flag, clean_history, filter_page
-from churnscope.operators.ordering import DEFAULT_BUCKET_MS, count_value_changes
+from churnscope.operators.ordering import count_value_changes
 from churnscope.sources.tables import new_work_dir
 
 SESSION_PAGES = list(S.SESSION_PAGE_FEATURES) + list(S.SESSION_PAGE_FEATURES_AFTER_ARTISTS)
@@ -65,31 +63,19 @@ def avg_distinct_artists_per_session(events: DataFrame, out_col: str = "avg_arti
     )
 
 
-def level_changes(events: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
+def level_changes(events: DataFrame, bucket_ms: int = MS_PER_DAY) -> DataFrame:
     """Per user: adjacent events (by ts, session, item, level) whose level
     differs."""
     return count_value_changes(events, S.LEVEL, bucket_ms=bucket_ms)
 
 
-def feature_matrix(events: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
+def feature_matrix(events: DataFrame, bucket_ms: int = MS_PER_DAY) -> DataFrame:
     """One row per user of clean ``events``: user_id, churned, 15 session
     averages, n_level_changes, n_downgrades, n_upgrades, gender."""
     page_counts = [
         _page_count(page).alias(f"_c{i}") for i, (_, page) in enumerate(SESSION_PAGES)
     ] + [_page_count(page).alias(f"_t{i}") for i, (_, page) in enumerate(S.USER_PAGE_COUNTS)]
-    n_counts = len(SESSION_PAGES)
-    n_totals = len(S.USER_PAGE_COUNTS)
-
-    per_artist = events.groupBy(S.USER, S.SESSION, S.ARTIST).agg(
-        *page_counts,
-        F.max(cancel_flag()).alias("_cancel"),
-    )
-    per_session = per_artist.groupBy(S.USER, S.SESSION).agg(
-        *[F.sum(f"_c{i}").alias(f"_c{i}") for i in range(n_counts)],
-        *[F.sum(f"_t{i}").alias(f"_t{i}") for i in range(n_totals)],
-        F.count(F.lit(1)).alias("_artists"),
-        F.max("_cancel").alias("_cancel"),
-    )
+    per_session = events.groupBy(S.USER, S.SESSION).agg(*page_counts, F.max(cancel_flag()).alias("_cancel"))
     averages = [
         F.coalesce(
             round_quotient_half_up(F.sum(f"_c{i}"), F.count_if(F.col(f"_c{i}") > 0)), F.lit(0.0)
@@ -99,12 +85,12 @@ def feature_matrix(events: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS) -> Dat
     per_user = per_session.groupBy(S.USER).agg(
         F.max("_cancel").cast("int").alias("churned"),
         *averages,
-        round_quotient_half_up(F.sum("_artists"), F.count(F.lit(1))).alias("avg_artists"),
         *[F.sum(f"_t{i}").cast("bigint").alias(name) for i, (name, _) in enumerate(S.USER_PAGE_COUNTS)],
     )
     # The ordered pass also carries the greatest gender per user.
     ordered = count_value_changes(events, S.LEVEL, bucket_ms=bucket_ms, greatest=(S.GENDER,))
-    matrix = per_user.join(ordered, S.USER, "left").withColumn(
+    artists = avg_distinct_artists_per_session(events)
+    matrix = per_user.join(artists, S.USER, "left").join(ordered, S.USER, "left").withColumn(
         "n_level_changes", F.coalesce(F.col("n_level_changes"), F.lit(0).cast("bigint"))
     )
     return matrix.select(*S.FEATURE_MATRIX_COLUMNS)
@@ -240,7 +226,7 @@ FORWARD_CHURN_DATASET_SQL = (
 )
 
 
-def forward_churn_dataset(events: DataFrame, cutoff_ms: int, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
+def forward_churn_dataset(events: DataFrame, cutoff_ms: int, bucket_ms: int = MS_PER_DAY) -> DataFrame:
     """Features from clean events before ``cutoff_ms``; churned = 1 when the
     user confirms a cancellation at or after it. Users who had already
     cancelled before the cutoff are left out. Columns as the feature

@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnscope import schema as S
+from churnscope.functions.time import MS_PER_DAY
+from churnscope.operators.joins import join_checked_broadcast
 from churnscope.sources.tables import checkpoint_root
 
 # Width of a time bucket: ten minutes of one user's events.
@@ -38,42 +40,62 @@ def count_value_changes(
     user_col: str = S.USER,
     ts_col: str = S.TS,
     out_col: str = "n_level_changes",
-    bucket_ms: int = DEFAULT_BUCKET_MS,
+    bucket_ms: int = MS_PER_DAY,
     greatest: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Per user: the number of adjacent rows, in ``order_cols`` order, whose
-    ``value_col`` differs (NULL compares as a value). One row per user; a
-    user with a single row has 0.
+    """Per user: the number of adjacent rows, in ``order_cols`` order (which
+    must start with ``ts_col``), whose ``value_col`` differs (NULL compares as a
+    value). One row per user; a user with a single row has 0.
 
     ``greatest`` columns are carried along: their greatest non-NULL value per
-    user is returned too. The per-bucket aggregation already runs over rows
-    sorted by user and bucket, so this costs no extra pass."""
-    key = F.struct(*[F.col(c) for c in order_cols])
+    user is returned too.
+
+    Each value of a user's bucket is first reduced to its first and last time,
+    before any shuffle. If these spans do not touch, their order is that of the
+    rows. Only the rows of the few buckets where they do are put in order."""
+    spans = events.groupBy(
+        F.col(user_col).alias("_u"), time_bucket(ts_col, bucket_ms).alias("_b"), F.col(value_col).alias("_v"), *[F.col(c).alias(f"_g_{c}") for c in greatest]
+    ).agg(F.min(ts_col).alias("_from"), F.max(ts_col).alias("_to"))
+    carried = [F.max(f"_g_{c}").alias(f"_g_{c}") for c in greatest]
+    spans = spans.groupBy("_u", "_b", "_v").agg(F.min("_from").alias("_from"), F.max("_to").alias("_to"), *carried)
+    touches = F.col("_from").isNull() | (F.col("_from") <= F.lag("_to").over(Window.partitionBy("_u", "_b").orderBy("_from")))
+    value = F.struct(F.col("_v").alias("v"))
+    buckets = spans.withColumn("_touch", F.coalesce(touches, F.lit(False))).groupBy("_u", "_b").agg(
+        (F.count(F.lit(1)) - 1).alias("_inner"),
+        F.min_by(value, "_from").alias("_first"),
+        F.max_by(value, "_to").alias("_last"),
+        *carried,
+        F.max("_touch").alias("_touch"),
+    )
+    checkpoint_root(events.sparkSession)
+    buckets = buckets.checkpoint()
+
+    # A struct equals another one with NULLs at the same places.
+    place = F.struct("_u", "_b").alias("_at")
     rows = events.select(
         F.col(user_col).alias("_u"),
         time_bucket(ts_col, bucket_ms).alias("_b"),
-        key.alias("_k"),
+        F.struct(*[F.col(c) for c in order_cols]).alias("_k"),
         F.struct(F.col(value_col).alias("v")).alias("_v"),
-        *[F.col(c) for c in greatest],
-    )
-    w = Window.partitionBy("_u", "_b").orderBy("_k")
-    prev = F.lag("_v").over(w)
-    marked = rows.select(
-        "_u", "_b", "_k", "_v", *greatest, (prev.isNotNull() & ~prev.eqNullSafe(F.col("_v"))).alias("_chg")
     )
-    per_bucket = marked.groupBy("_u", "_b").agg(
+    rows = join_checked_broadcast(rows.select("*", place), buckets.where("_touch").select(place), "_at", "left_semi")
+    prev = F.lag("_v").over(Window.partitionBy("_u", "_b").orderBy("_k"))
+    marked = rows.select("_u", "_b", "_k", "_v", (prev.isNotNull() & ~prev.eqNullSafe(F.col("_v"))).alias("_chg"))
+    ordered = marked.groupBy("_u", "_b").agg(
         F.count_if("_chg").alias("_inner"),
         F.min_by("_v", "_k").alias("_first"),
         F.max_by("_v", "_k").alias("_last"),
-        *[F.max(c).alias(c) for c in greatest],
     )
-    w2 = Window.partitionBy("_u").orderBy("_b")
-    prev_last = F.lag("_last").over(w2)
+    # The row of an ordered bucket replaces its summary, but for what is carried.
+    summary = buckets.where("NOT _touch").select("_u", "_b", "_inner", "_first", "_last").unionByName(ordered)
+    prev_last = F.lag("_last").over(Window.partitionBy("_u").orderBy("_b"))
     boundary = F.when(prev_last.isNotNull() & ~prev_last.eqNullSafe(F.col("_first")), 1).otherwise(0)
+    counted = summary.select("_u", (F.col("_inner") + boundary).alias("_n"), *[F.lit(None).cast(events.schema[c].dataType).alias(f"_g_{c}") for c in greatest])
+    kept = buckets.select("_u", F.lit(0).cast("bigint").alias("_n"), *[f"_g_{c}" for c in greatest])
     return (
-        per_bucket.select("_u", (F.col("_inner") + boundary).alias("_n"), *greatest)
+        (counted.unionByName(kept) if greatest else counted)
         .groupBy("_u")
-        .agg(F.sum("_n").cast("bigint").alias(out_col), *[F.max(c).alias(c) for c in greatest])
+        .agg(F.sum("_n").cast("bigint").alias(out_col), *[F.max(f"_g_{c}").alias(c) for c in greatest])
         .withColumnRenamed("_u", user_col)
     )
 

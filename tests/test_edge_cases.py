@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import datetime as dt
 
 import pytest
@@ -212,3 +214,29 @@ def test_quoted_page_names_and_two_genders(spark):
     assert len(matrix) == 1 and matrix[0].gender == "M"
     pairs = {(r.user_id, r.gender) for r in labels.user_attribute_pairs(df, "gender").collect()}
     assert pairs == {("g", "M"), ("g", "F"), ("g", None)}
+
+
+def test_level_changes_equal_a_plain_loop_where_levels_touch(spark):
+    random.seed(7)
+    day = 86_400_000
+    # Some times are shared and some days go back and forth between levels.
+    rows = [(random.choice(["a", "b", "c", None]), random.randrange(8) * day + random.randrange(4), random.randrange(3), k, random.choice(["free", "free", "paid", None]), random.choice("FM")) for k in range(60)]
+    rows += [("calm", k * day // 4, 1, k, "free" if k < 20 else "paid", None) for k in range(40)]
+    df = spark.createDataFrame(rows, "user_id string, ts long, session_id long, item_in_session int, level string, gender string")
+    want = {}
+    for user in {r[0] for r in rows}:
+        own = sorted((r for r in rows if r[0] == user), key=lambda r: r[1:4])
+        genders = [r[5] for r in own if r[5]]
+        want[user] = (sum(x[4] != y[4] for x, y in zip(own, own[1:])), max(genders, default=None))
+    for width in (day, 1):
+        got = count_value_changes(df, bucket_ms=width, greatest=("gender",)).collect()
+        assert len(got) == len(want)
+        assert {r.user_id: (r.n_level_changes, r.gender) for r in got} == want
+
+
+def test_groups_of_artists_carry_no_page_counts(spark):
+    events = spark.createDataFrame([], S.EVENT_SCHEMA)
+    plan = features.feature_matrix(events)._jdf.queryExecution().analyzed().toString()
+    by_artist = [line for line in plan.splitlines() if "Aggregate [" in line and S.ARTIST in line.split("Aggregate [")[1].split("]")[0]]
+    assert by_artist
+    assert not any("NextSong" in line for line in by_artist)
