@@ -13,6 +13,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -31,11 +32,11 @@ LATE_DAYS = 30
 STRETCH_KEY = [S.USER, "part", "opened"]
 STRETCH_COLUMNS = [*STRETCH_KEY, "first_ts", "last_ts", "cancel_ts"]
 LATE_COLUMNS = [S.USER, S.TS, S.PAGE, S.SESSION, S.ITEM]
-OUTPUT = (
-    "user_id string, part int, opened bigint, first_ts bigint, last_ts bigint, cancel_ts bigint, "
-    "late boolean, ts bigint, page string, session_id bigint, item_in_session int"
-)
+#: One row for all stretches that changed, or one for each late row.
+OUTPUT = "user_id string, part int, found array<array<bigint>>, ts bigint, page string, session_id bigint, item_in_session int"
 STATE = "stretches array<array<bigint>>"
+#: A user with more than one in so many rows of a batch is busy.
+BUSY_SHARE = 100
 
 
 def join_stretches(stretches: Iterable[list]) -> list[list]:
@@ -52,23 +53,25 @@ def join_stretches(stretches: Iterable[list]) -> list[list]:
     return joined
 
 
-def stretches_of(rows: pd.DataFrame) -> list[list]:
+def stretches_of(times: np.ndarray, cancelled: np.ndarray) -> list[list]:
     """The stretches of one batch of a user's rows."""
-    rows = rows.sort_values(S.TS)
-    times = rows[S.TS].to_numpy()
-    cancels = np.where(rows[S.PAGE] == S.CANCEL_PAGE, times, np.iinfo(np.int64).max)
-    starts = np.flatnonzero(np.diff(times, prepend=times[0] - SILENCE_MS - 1) > SILENCE_MS)
+    order = np.argsort(times)
+    times, cancels = times[order], np.where(cancelled, times, np.iinfo(np.int64).max)[order]
+    starts = np.append(0, np.flatnonzero(np.diff(times) > SILENCE_MS) + 1)
     ends = np.append(starts[1:], len(times)) - 1
     first_cancels = np.minimum.reduceat(cancels, starts)
     return [
-        [int(times[a]), int(times[a]), int(times[b]), int(c) if c <= times[b] else None]
-        for a, b, c in zip(starts, ends, first_cancels)
+        [a, a, b, c if c <= b else None]
+        for a, b, c in zip(times[starts].tolist(), times[ends].tolist(), first_cancels.tolist(), strict=True)
     ]
 
 
 def follow_user(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Add a micro-batch of one user's rows to their open stretches. Gives the
-    stretches that changed, and the rows older than the watermark as they are."""
+    stretches that changed, and the rows older than the watermark as they are.
+
+    This runs once per user, mostly for a few rows, so it works on arrays: each
+    operation on a data frame would take longer than all the rest."""
     if state.hasTimedOut:
         state.remove()
         return
@@ -76,15 +79,16 @@ def follow_user(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
     known = [list(s) for s in state.get[0]] if state.exists else []
     stretches = known
     for rows in batches:
-        late = (rows[S.TS] < watermark) & (watermark > 0)
+        times, cancelled = rows[S.TS].to_numpy(), rows[S.PAGE].to_numpy() == S.CANCEL_PAGE
+        late = (times < watermark) & (watermark > 0)
         if late.any():
-            yield rows.loc[late, LATE_COLUMNS].assign(late=True).reindex(columns=COLUMNS)
-        if not late.all():
-            stretches = join_stretches([*stretches, *stretches_of(rows[~late])])
+            yield rows.loc[late, LATE_COLUMNS].assign(part=key[1], found=None).reindex(columns=COLUMNS)
+            times, cancelled = times[~late], cancelled[~late]
+        if len(times):
+            stretches = join_stretches([*stretches, *stretches_of(times, cancelled)])
     changed = [s for s in stretches if s not in known]
     if changed:
-        found = pd.DataFrame(changed, columns=STRETCH_COLUMNS[2:], dtype="Int64")
-        yield found.assign(user_id=key[0], part=key[1], late=False).reindex(columns=COLUMNS)
+        yield pd.DataFrame([(*key, changed, None, None, None, None)], columns=COLUMNS)
     still_open = [s for s in stretches if s[2] + SILENCE_MS >= watermark]
     if still_open:
         state.update((still_open,))
@@ -96,6 +100,25 @@ def follow_user(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
 COLUMNS = [c.split()[0] for c in OUTPUT.split(", ")]
 
 
+def deal_busy_users(events: DataFrame) -> DataFrame:
+    """``events`` with the ``part`` of their user that each belongs to. All rows
+    of most users are part 0. Those of a user who has a large share of a batch
+    are dealt out by session, so that no task has to follow them alone. Any
+    dealing gives the same silences, as stretches of all parts are put together."""
+
+    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            users = batch.column(S.USER).dictionary_encode()
+            code = users.indices.to_numpy()
+            busy = np.bincount(code, minlength=len(users.dictionary)) > max(BUSY_SHARE, len(code) // BUSY_SHARE)
+            part = np.where(busy[code], batch.column("part").to_numpy(), 0).astype(np.int32)
+            yield batch.set_column(batch.schema.get_field_index("part"), "part", pa.array(part))
+
+    part = F.pmod(F.xxhash64(S.SESSION), F.lit(SESSION_PARTS)).cast("int")
+    rows = events.select(*LATE_COLUMNS, part.alias("part"))
+    return rows.mapInArrow(dealt, rows.schema)
+
+
 class SilenceLog:
     """What the stream has found so far; readable while it runs."""
 
@@ -106,8 +129,10 @@ class SilenceLog:
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        self.stretches.write_batch(batch.where("NOT late").select(*STRETCH_COLUMNS), batch_id)
-        batch.where("late").select(*LATE_COLUMNS).write.mode("overwrite").parquet(f"{self.late_path}/batch_id={batch_id}")
+        found = batch.where("found IS NOT NULL").select(S.USER, "part", F.explode("found").alias("s"))
+        found = found.select(S.USER, "part", *[F.col("s")[i].alias(c) for i, c in enumerate(STRETCH_COLUMNS[2:])])
+        self.stretches.write_batch(found, batch_id)
+        batch.where("found IS NULL").select(*LATE_COLUMNS).write.mode("overwrite").parquet(f"{self.late_path}/batch_id={batch_id}")
         batch.unpersist()
 
     def late_rows(self) -> DataFrame | None:
@@ -151,15 +176,13 @@ def follow_silences(events: DataFrame, paths: StreamPaths) -> SilenceLog:
     ``paths`` goes on where the last run stopped. Rows without a time are left
     out. A busy user's sessions are dealt over several tasks."""
     log = SilenceLog(events.sparkSession, paths)
-    part = F.pmod(F.xxhash64(S.SESSION), F.lit(SESSION_PARTS)).cast("int")
     # Spark drops rows whose time is behind the watermark. So each row comes
     # twice: once with its time, which only moves the watermark on, and once
     # without, which always reaches the function.
     with_and_without = F.explode(F.array(F.timestamp_millis(S.TS), F.lit(None).cast("timestamp")))
     rows = (
-        clean_events(events)
-        .where(F.col(S.TS).isNotNull())
-        .select(*LATE_COLUMNS, part.alias("part"), with_and_without.alias("_time"))
+        deal_busy_users(clean_events(events).where(F.col(S.TS).isNotNull()))
+        .select(*LATE_COLUMNS, "part", with_and_without.alias("_time"))
         .withWatermark("_time", f"{LATE_DAYS} days")
         .where("_time IS NULL")
     )

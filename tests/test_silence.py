@@ -6,6 +6,8 @@ from __future__ import annotations
 import os
 import random
 
+from pyspark.sql import functions as F
+
 from churnscope import schema as S
 from churnscope.streaming.common import read_stream
 from churnscope.streaming.jobs import StreamPaths
@@ -86,3 +88,15 @@ def test_state_expires(spark, scratch_dir):
     log = run(spark, folder, job)
     assert users_in_state() == 1
     assert log.silences().count() == 40
+
+
+def test_only_busy_users_are_followed_in_parts(spark, scratch_dir):
+    folder, job = os.path.join(scratch_dir, "events"), os.path.join(scratch_dir, "job")
+    rows = [(f"u{i}", (100 + i % 3) * DAY + k, "Home") for i in range(20) for k in range(10)]
+    deliver(spark, folder, [rows + [("busy", 100 * DAY + k, "Home") for k in range(3000)]])
+    log = run(spark, folder, job)
+    followed = spark.read.format("statestore").load(StreamPaths(job).checkpoint("silences"))
+    parts = {r.user_id: r.n for r in followed.groupBy("key.user_id").agg(F.count("*").alias("n")).collect()}
+    assert parts.pop("busy") > 1
+    assert parts == {f"u{i}": 1 for i in range(20)}
+    assert log.silences().count() == 0
