@@ -8,8 +8,8 @@ grouped passes:
    and the label.
 2. (user, session, artist): distinct artists per session, NULL included. These
    are nearly as many groups as events, so they carry no counts along.
-3. (user, day, level): level changes, from ``ordering``, which also carries each
-   user's greatest gender.
+3. Level changes need event order; they come from the bucketed ordered pass in
+   ``ordering``, which also carries each user's greatest gender.
 
 Each pass combines map-side before its shuffle, so the hot account is reduced
 inside the tasks that read it. The per-user results join on the user key.
@@ -22,9 +22,8 @@ from pyspark.sql import functions as F
 
 from churnscope import schema as S
 from churnscope.functions.numeric import round_quotient_half_up
-from churnscope.functions.time import MS_PER_DAY
 from churnscope.operators.events import CLEAN_FILTER_SQL, cancel_flag, clean_history, filter_page
-from churnscope.operators.ordering import count_value_changes
+from churnscope.operators.ordering import DEFAULT_BUCKET_MS, count_value_changes
 from churnscope.sources.tables import new_work_dir
 
 SESSION_PAGES = list(S.SESSION_PAGE_FEATURES) + list(S.SESSION_PAGE_FEATURES_AFTER_ARTISTS)
@@ -63,13 +62,13 @@ def avg_distinct_artists_per_session(events: DataFrame, out_col: str = "avg_arti
     )
 
 
-def level_changes(events: DataFrame, bucket_ms: int = MS_PER_DAY) -> DataFrame:
+def level_changes(events: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
     """Per user: adjacent events (by ts, session, item, level) whose level
     differs."""
     return count_value_changes(events, S.LEVEL, bucket_ms=bucket_ms)
 
 
-def feature_matrix(events: DataFrame, bucket_ms: int = MS_PER_DAY) -> DataFrame:
+def feature_matrix(events: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
     """One row per user of clean ``events``: user_id, churned, 15 session
     averages, n_level_changes, n_downgrades, n_upgrades, gender."""
     page_counts = [
@@ -226,7 +225,7 @@ FORWARD_CHURN_DATASET_SQL = (
 )
 
 
-def forward_churn_dataset(events: DataFrame, cutoff_ms: int, bucket_ms: int = MS_PER_DAY) -> DataFrame:
+def forward_churn_dataset(events: DataFrame, cutoff_ms: int, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
     """Features from clean events before ``cutoff_ms``; churned = 1 when the
     user confirms a cancellation at or after it. Users who had already
     cancelled before the cutoff are left out. Columns as the feature
