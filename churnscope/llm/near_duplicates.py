@@ -43,6 +43,9 @@ BLOCK_BOXES = 512
 COMPARED_PAIRS = 1 << 17
 #: Rows that a task holds at once while it compares boxes.
 BUCKET_ROWS = 4_096
+#: Nodes of another box that a node is compared with at first. If none of them
+#: links the two boxes, the others follow.
+CLOSEST = 8
 #: Coordinates of pairs that are held at once.
 COMPARED_COORDINATES = 1 << 20
 #: Frequent shingles that are put last in the order. The number only affects
@@ -297,17 +300,19 @@ def _folded(point: str) -> Column:
     return F.arrow_udf(folded, "binary")(point)
 
 
-def _across_boxes(near: DataFrame, placed: DataFrame, nodes: DataFrame) -> DataFrame:
+def _across_boxes(near: DataFrame, placed: DataFrame, nodes: DataFrame, closest: int | None = None) -> DataFrame:
     """Pairs of nodes (``a``, ``b``) from two boxes whose points may overlap
     enough. ``near`` has the pairs of boxes and their sizes.
 
     The larger box is the host of the smaller one's nodes, its guests. A host
     and all its guests are compared in blocks, and only pairs that pass leave
-    a block."""
+    a block. With ``closest``, no more than that many leave it for each guest,
+    those that overlap most, along with their boxes (``root_a``, ``root_b``)
+    and whether others were ``cut``."""
     first = F.struct("size_a", "root_a") > F.struct("size_b", "root_b")
     met = stored(near.select(F.when(first, F.col("root_a")).otherwise(F.col("root_b")).alias("host"), F.when(first, F.col("root_b")).otherwise(F.col("root_a")).alias("root")), "hosts")
-    guests = met.join(placed, "root").select("host", "node", F.lit(True).alias("guest"))
-    homes = placed.join(met.select("host").distinct(), placed["root"] == F.col("host")).select("host", "node", F.lit(False).alias("guest"))
+    guests = met.join(placed, "root").select("host", "root", "node", F.lit(True).alias("guest"))
+    homes = placed.join(met.select("host").distinct(), placed["root"] == F.col("host")).select("host", "root", "node", F.lit(False).alias("guest"))
     rows = stored(guests.union(homes), "guests")
     blocks = [(F.floor(F.count_if(c) / BLOCK_NODES) + 1).cast("int").alias(name) for c, name in ((~F.col("guest"), "homes"), (F.col("guest"), "guests"))]
     blocks = stored(rows.groupBy("host").agg(*blocks), "blocks")
@@ -321,43 +326,71 @@ def _across_boxes(near: DataFrame, placed: DataFrame, nodes: DataFrame) -> DataF
     points = nodes.select("node", "n", _folded("point").alias("point"))
     dealt = rows.join(blocks, "host").withColumn("i", block(False, "homes")).withColumn("j", block(True, "guests"))
     bucket = F.when((F.col("homes") > 1) | (F.col("guests") > 1), F.xxhash64("host", "i", "j")).otherwise(F.pmod(F.xxhash64("host"), F.lit(buckets)))
-    dealt = dealt.select(bucket.alias("bucket"), "host", "i", "j", "guest", "node").join(points, "node")
+    dealt = dealt.select(bucket.alias("bucket"), "host", "root", "i", "j", "guest", "node").join(points, "node")
+    schema = {"a": pa.int64(), "b": pa.int64(), "root_a": pa.int64(), "root_b": pa.int64(), "cut": pa.bool_()}
 
     def meet(table: pa.Table) -> pa.Table:
-        host, i, j, guest, node, n = (table[c].to_numpy() for c in ("host", "i", "j", "guest", "node", "n"))
+        host, root, i, j, guest, node, n = (table[c].to_numpy() for c in ("host", "root", "i", "j", "guest", "node", "n"))
         point = np.frombuffer(b"".join(table["point"].to_pylist()), dtype=np.uint32).reshape(-1, GROUPS)
         if point.max() < 256:
             point = point.astype(np.uint8)
         order, n = np.lexsort((j, i, host)), n.astype(np.int64)
         cuts = np.flatnonzero(np.any([c[order][1:] != c[order][:-1] for c in (host, i, j)], axis=0)) + 1
-        pairs = [np.zeros((2, 0), dtype=np.int64)]
+        pairs, cut = [np.zeros((2, 0), dtype=np.int64)], [np.zeros(0, dtype=bool)]
         for group in np.split(order, cuts):
             home = group[~guest[group]]
             home = home[np.argsort(n[home])]
             for one in group[guest[group]]:
                 low, high = np.searchsorted(4 * n[home], 3 * n[one]), np.searchsorted(3 * n[home], 4 * n[one], "right")
                 near = home[low:high]
-                near = near[7 * np.minimum(point[near], point[one]).sum(axis=1, dtype=np.int64) >= 3 * (n[near] + n[one])]
-                pairs.append(np.stack((node[near], np.full(len(near), node[one]))))
-        return pa.table(list(np.concatenate(pairs, axis=1)), names=["a", "b"])
-
-    return dealt.groupBy("bucket").applyInArrow(meet, "a long, b long")
-
-
-def _apart(members: DataFrame, roots: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Pairs of nodes (``a``, ``b``) that share a first shingle but no root.
+                overlap, both = np.minimum(point[near], point[one]).sum(axis=1, dtype=np.int64), n[near] + n[one]
+                fits = 7 * overlap >= 3 * both
+                near, overlap, both = near[fits], overlap[fits], both[fits]
+                several = closest is not None and len(near) > closest
+                if several:
+                    near = near[np.argsort(-overlap / both, kind="stable")[:closest]]
+                pairs.append(np.stack((near, np.full(len(near), one))))
+                cut.append(np.full(len(near), several))
+        home, one = np.concatenate(pairs, axis=1)
+        low, high = np.minimum(host[one], root[one]), np.maximum(host[one], root[one])
+        return table_of(schema, [node[home], node[one], low, high, np.concatenate(cut)])
+
+    found = dealt.groupBy("bucket").applyInArrow(meet, "a long, b long, root_a long, root_b long, cut boolean")
+    return found if closest else found.select("a", "b")
+
+
+def _join_boxes(members: DataFrame, roots: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """``roots`` after all links between nodes that share a first shingle but
+    no root.
 
     Nodes with one root are a box. Boxes are compared first, by their sizes
     and by the largest coordinates of their points, and then the nodes of
-    boxes that may overlap."""
+    boxes that may overlap. One link joins two boxes, so each node is first
+    compared with the closest nodes of another box. Only boxes that are still
+    apart after that are compared in full: two large boxes of near copies have
+    as many links as the product of their sizes."""
     placed = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")).select("shingle", "node", "root")
     placed = stored(placed, "placed")
     split = placed.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("shingle")
     apart = stored(placed.join(stored(split, "split"), "shingle"), "apart")
     near = stored(_near_boxes(apart, nodes), "near-boxes")
-    single = near.where("size_a = 1 and size_b = 1").select(F.col("only_a").alias("a"), F.col("only_b").alias("b"))
+    inside = stored(apart.select("node", "root").distinct(), "box-nodes")
+
     several = near.where("size_a > 1 or size_b > 1")
-    return single.union(_across_boxes(several, apart.select("node", "root").distinct(), nodes))
+    closest = stored(_across_boxes(several, inside, nodes, CLOSEST), "closest")
+    single = near.where("size_a = 1 and size_b = 1").select(F.col("only_a").alias("a"), F.col("only_b").alias("b"))
+    links = stored(_linked(single.union(closest.select("a", "b")), nodes, docs), "links")
+    joined = stored(connected_components(roots.toDF("a", "b").union(links)), "roots")
+
+    rest = several.join(closest.where("cut").select("root_a", "root_b").distinct(), ["root_a", "root_b"])
+    for side in "ab":
+        now = joined.select(F.col("node").alias(f"root_{side}"), F.col("root").alias(f"now_{side}"))
+        rest = rest.join(now, f"root_{side}", "left").withColumn(f"now_{side}", F.coalesce(f"now_{side}", f"root_{side}"))
+    rest = stored(rest.where("now_a != now_b"), "boxes-apart")
+    if rest.isEmpty():
+        return joined
+    links = stored(_linked(_across_boxes(rest, inside, nodes), nodes, docs), "links")
+    return stored(connected_components(joined.toDF("a", "b").union(links)), "roots")
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -383,8 +416,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     pairs = members.join(lead, "shingle").where("node != lead").select(F.col("node").alias("a"), F.col("lead").alias("b")).distinct()
     links = stored(_linked(pairs, nodes, docs), "links")
     roots = stored(connected_components(links), "roots")
-    more = stored(_linked(_apart(members, roots, nodes), nodes, docs), "links")
-    roots = stored(connected_components(roots.toDF("a", "b").union(more)), "roots")
+    roots = _join_boxes(members, roots, nodes, docs)
 
     grouped = sets.select(*KEY, "n", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     grouped = stored(grouped, "grouped")

@@ -165,6 +165,37 @@ def test_boxes_are_compared_completely_in_blocks_of_any_size(spark, monkeypatch,
     assert {(min(r), max(r)) for r in found} == want
 
 
+def test_two_large_boxes_of_near_copies_send_few_pairs(spark):
+    point = bytearray(np.full(256, 2, dtype=np.uint8).tobytes())
+    nodes = spark.createDataFrame([(i, 512, point) for i in range(70)], "node long, n int, point binary")
+    placed = spark.createDataFrame([(i, 0 if i < 40 else 40) for i in range(70)], "node long, root long")
+    near = spark.createDataFrame([(0, 40, 40, 30)], "root_a long, root_b long, size_a long, size_b long")
+    found = near_duplicates._across_boxes(near, placed, nodes, closest=3).collect()
+    assert len(found) == 30 * 3 and {r.b for r in found} == set(range(40, 70))
+    assert {(r.root_a, r.root_b, r.cut) for r in found} == {(0, 40, True)}
+
+
+def test_boxes_are_joined_by_any_of_their_links(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "CLOSEST", 1)
+    random.seed(11)
+    base, texts = [f"v{i}" for i in range(120)], []
+    for _ in range(150):  # made up for this test: each text changes a few words of one of three others
+        own = list(random.choice(texts[:3]) if len(texts) > 2 else base)
+        for k in random.sample(range(120), random.choice([1, 2, 3, 4])):
+            own[k] = f"new{random.randrange(40)}"
+        texts.append(own)
+    sets = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in texts]
+    group = list(range(len(sets)))
+    for a in range(len(sets)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+                group = [group[b] if g == group[a] else g for g in group]
+    want = [group.index(g) for g in group]
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc: r.component_id for r in near_duplicates.near_duplicate_groups(repeats.keyed(docs)).collect()}
+    assert [found[i] for i in range(len(texts))] == want and 1 < len(set(want)) < len(want)
+
+
 def test_encoding_equals_the_library_and_decodes_back(spark, docs):
     import tiktoken
 
