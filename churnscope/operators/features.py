@@ -7,12 +7,13 @@ grouped passes:
    the sessions that contain each page, exact half-up rounding, lifetime counts
    and the label.
 2. (user, session, artist): distinct artists per session, NULL included. These
-   are nearly as many groups as events, so they carry no counts along.
+   are nearly as many groups as events, so combining them before a shuffle
+   gains little. They are dealt out by session and shuffled only once.
 3. Level changes need event order; they come from the bucketed ordered pass in
    ``ordering``, which also carries each user's greatest gender.
 
-Each pass combines map-side before its shuffle, so the hot account is reduced
-inside the tasks that read it. The per-user results join on the user key.
+No pass brings all events of a user together: the hot account is dealt out by
+session or by time, and reduced before its parts meet. The per-user results join on the user key.
 """
 
 from __future__ import annotations
@@ -55,7 +56,9 @@ def event_count_per_user(events: DataFrame, page: str, out_col: str) -> DataFram
 def avg_distinct_artists_per_session(events: DataFrame, out_col: str = "avg_artists") -> DataFrame:
     """Per user: mean over all sessions of distinct artist values, a NULL
     artist counting as one value; rounded half up to 2 decimals."""
-    per_artist = events.groupBy(S.USER, S.SESSION, S.ARTIST).agg(F.count(F.lit(1)).alias("_r"))
+    # Dealt out by session, artists are told apart and counted in one place.
+    dealt = events.select(S.USER, S.SESSION, S.ARTIST).repartition(S.USER, S.SESSION)
+    per_artist = dealt.groupBy(S.USER, S.SESSION, S.ARTIST).agg(F.count(F.lit(1)).alias("_r"))
     per_session = per_artist.groupBy(S.USER, S.SESSION).agg(F.count(F.lit(1)).alias("_a"))
     return per_session.groupBy(S.USER).agg(
         round_quotient_half_up(F.sum("_a"), F.count(F.lit(1))).alias(out_col)

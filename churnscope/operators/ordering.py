@@ -48,23 +48,16 @@ def count_value_changes(
     ``greatest`` columns are carried along: their greatest non-NULL value per
     user is returned too. The per-bucket aggregation already runs over rows
     sorted by user and bucket, so this costs no extra pass."""
-    key = F.struct(*[F.col(c) for c in order_cols])
-    rows = events.select(
-        F.col(user_col).alias("_u"),
-        time_bucket(ts_col, bucket_ms).alias("_b"),
-        key.alias("_k"),
-        F.struct(F.col(value_col).alias("v")).alias("_v"),
-        *[F.col(c) for c in greatest],
-    )
-    w = Window.partitionBy("_u", "_b").orderBy("_k")
-    prev = F.lag("_v").over(w)
-    marked = rows.select(
-        "_u", "_b", "_k", "_v", *greatest, (prev.isNotNull() & ~prev.eqNullSafe(F.col("_v"))).alias("_chg")
-    )
+    # The value is read from the key, so that a shuffled row holds it once.
+    key = F.struct(*[F.col(c) for c in dict.fromkeys((*order_cols, value_col))])
+    rows = events.select(F.col(user_col).alias("_u"), time_bucket(ts_col, bucket_ms).alias("_b"), key.alias("_k"), *[F.col(c) for c in greatest])
+    prev = F.lag("_k").over(Window.partitionBy("_u", "_b").orderBy("_k"))
+    marked = rows.withColumn("_prev", prev)
+    changed = F.col("_prev").isNotNull() & ~F.col("_prev")[value_col].eqNullSafe(F.col("_k")[value_col])
     per_bucket = marked.groupBy("_u", "_b").agg(
-        F.count_if("_chg").alias("_inner"),
-        F.min_by("_v", "_k").alias("_first"),
-        F.max_by("_v", "_k").alias("_last"),
+        F.count_if(changed).alias("_inner"),
+        F.struct(F.min("_k")[value_col].alias("v")).alias("_first"),
+        F.struct(F.max("_k")[value_col].alias("v")).alias("_last"),
         *[F.max(c).alias(c) for c in greatest],
     )
     w2 = Window.partitionBy("_u").orderBy("_b")

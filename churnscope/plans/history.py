@@ -27,6 +27,9 @@ from churnscope.sources.tables import LISTEN_EVENTS, LOG_LINES, new_work_dir, re
 # Identity of an event in the history: a user's position in a session.
 EVENT_IDENTITY = (S.USER, S.SESSION, S.ITEM)
 
+# Versions are written once and kept, so they are packed tightly.
+CODEC = "zstd"
+
 
 @dataclass
 class VersionedTable:
@@ -83,13 +86,13 @@ class VersionedTable:
     def write_version(self, df: DataFrame, is_distinct: bool = False) -> int:
         """Write ``df`` as a complete new snapshot and commit it."""
         location = self._new_location()
-        df.write.mode("errorifexists").parquet(location)
+        df.write.mode("errorifexists").option("compression", CODEC).parquet(location)
         return self._commit([location], is_distinct)
 
     def stage(self, rows: DataFrame) -> str:
         """Write ``rows`` to a new folder, which no version has yet."""
         location = self._new_location()
-        rows.write.mode("errorifexists").parquet(location)
+        rows.write.mode("errorifexists").option("compression", CODEC).parquet(location)
         return location
 
     def append_location(self, location: str, is_distinct: bool) -> int:

@@ -85,6 +85,11 @@ def test_feature_matrix_joins_only_per_user_results(spark, sf001):
     assert "PushedFilters: [IsNotNull(user_id)]" in text
 
 
+def test_artists_are_shuffled_once_by_session(spark, sf001):
+    text = plan_text(features.avg_artists_job(spark, sf001))
+    assert count(r"Exchange hashpartitioning", text) == 2  # artists by session, then one partial sum per user
+
+
 def test_scans_read_only_needed_columns(spark, sf001):
     text = plan_text(explore.song_plays_by_hour_job(spark, sf001))
     schemas = re.findall(r"ReadSchema: struct<([^>]*)>", text)
